@@ -41,21 +41,26 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Fully qualified form of a path (with scheme), as file listings report it."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
     """Paths of the data files below ``path`` (names starting with '_' or '.' are skipped)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
+    root = str(fs.makeQualified(p).toString()).rstrip("/")
     found = []
     it = fs.listFiles(p, recursive)
     while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        rel = str(status.getPath().toString())
-        parts = rel[len(str(fs.makeQualified(p).toString())):].split("/")
-        if name.startswith(("_", ".")) or any(x.startswith(("_", ".")) for x in parts if x):
+        full = str(it.next().getPath().toString())
+        relative = full[len(root) + 1:]
+        if any(part.startswith(("_", ".")) for part in relative.split("/")):
             continue
-        found.append(rel)
+        found.append(full)
     return found
 
 

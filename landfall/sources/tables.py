@@ -27,3 +27,18 @@ def read_messages(spark: SparkSession, root: str, name: str, columns: Sequence[s
 def distinct_records(df: DataFrame, keys: Sequence[str] = RECORD_POSITION) -> DataFrame:
     """One row per source position; redelivered copies are exact, so any copy serves."""
     return df.dropDuplicates(list(keys))
+
+
+def read_message_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a stored message table as a stream, file by file.
+
+    ``name`` may be a table file or a folder of files. The schema is taken
+    from the stored table, as a stream reader requires one up front.
+    """
+    base = root.rstrip("/")
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A glob keeps the stream source from treating a single file as its base folder.
+    return reader.parquet(f"{base}/{name}.parque[t]")
