@@ -38,7 +38,7 @@ def parse_object(text: Column) -> Column:
 
 def field(obj: Column, name: str) -> Column:
     """The variant value of a top-level key (null when the key is absent)."""
-    return F.try_variant_get(obj, key_path(name))
+    return F.try_variant_get(obj, key_path(name), "variant")
 
 
 def field_text(obj: Column, name: str) -> Column:
@@ -55,7 +55,7 @@ def variant_text(value: Column) -> Column:
 
 def has_key(obj: Column, name: str) -> Column:
     """True when the object holds the key, even with a JSON null value."""
-    return F.try_variant_get(obj, key_path(name)).isNotNull()
+    return field(obj, name).isNotNull()
 
 
 def integer_from_text(text: Column, type_name: str = "bigint") -> Column:
@@ -70,11 +70,27 @@ def field_integer(obj: Column, name: str, type_name: str = "bigint") -> Column:
     return integer_from_text(field_text(obj, name), type_name)
 
 
-def field_double(obj: Column, name: str) -> Column:
-    """Lenient double read: a JSON number or a numeric string, else null."""
-    return F.try_variant_get(obj, key_path(name), "double")
-
-
 def object_map(obj: Column) -> Column:
     """The object as ``map<string, variant>`` for lookups by runtime key names."""
     return obj.cast("map<string,variant>")
+
+
+# Variant type names of JSON integers: whole numbers, or decimals with no fraction digits.
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def is_json_string(obj: Column, name: str) -> Column:
+    """True when the key holds a JSON string."""
+    return F.schema_of_variant(field(obj, name)) == "STRING"
+
+
+def is_json_integer(obj: Column, name: str) -> Column:
+    """True when the key holds a JSON number without a fraction."""
+    return F.schema_of_variant(field(obj, name)).rlike(_INTEGER_TYPES)
+
+
+def field_number(obj: Column, name: str) -> Column:
+    """A JSON number or a numeric string as a double; null for anything else."""
+    text = field_text(obj, name)
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))

@@ -56,3 +56,37 @@ def local_day(ts: Column, zone: str) -> Column:
 def utc_hour(ts: Column) -> Column:
     """A TIMESTAMP truncated to the whole UTC hour."""
     return F.timestamp_millis(F.floor(F.unix_millis(ts) / 3600000) * 3600000)
+
+
+def epoch_micros_of_wall_time(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz)
+
+
+def wall_time_from_micros(micros: Column) -> Column:
+    """Zone-less time that many microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+
+
+# yyyy-MM-dd HH:mm:ss.SSS exactly.
+_DATETIME_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+
+
+def parse_wall_time_millis(text: Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss.SSS`` into a zone-less time; null for any other text or an impossible date."""
+    def part(start: int, length: int, type_name: str = "int") -> Column:
+        return F.substring(text, start, length).try_cast(type_name)
+
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                    part(18, 6, "decimal(8,6)"))
+    return F.when(text.rlike(_DATETIME_MILLIS), made)
+
+
+def partition_start_ms(day: Column, hour: Column, zone_offset_ms: int) -> Column:
+    """Epoch ms of the start of a ``yyyy-MM-dd`` day and ``HH`` hour partition in a fixed-offset zone."""
+    def num(text: Column) -> Column:
+        return text.try_cast("int")
+
+    wall = F.try_make_timestamp_ntz(num(F.substring(day, 1, 4)), num(F.substring(day, 6, 2)), num(F.substring(day, 9, 2)),
+                                    num(hour), F.lit(0), F.lit(0))
+    return F.floor(epoch_micros_of_wall_time(wall) / 1000) - zone_offset_ms
