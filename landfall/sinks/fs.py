@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_HANDLES: dict[int, tuple] = {}
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # Resolving JVM classes through the gateway is slow; keep one handle per context.
+    sc = spark.sparkContext
+    handle = _HANDLES.get(id(sc))
+    if handle is None:
+        handle = (sc._jvm.org.apache.hadoop.fs.Path, sc._jsc.hadoopConfiguration())
+        _HANDLES[id(sc)] = handle
+    path_class, conf = handle
+    jpath = path_class(path)
     return jpath.getFileSystem(conf), jpath
 
 
@@ -20,6 +28,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file."""
     fs, p = _fs(spark, path)
+    if not text:
+        fs.createNewFile(p)
+        return
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -64,11 +75,31 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[s
     return found
 
 
+def staged_files(spark: SparkSession, folder: str, data_format: str) -> list[str]:
+    """Data files below ``folder`` as paths relative to it, listed by Spark in one call.
+
+    Spark reports files as encoded URIs; the relative part is decoded back
+    to the names on storage (a partition value's own escapes stay intact).
+    """
+    from urllib.parse import unquote
+
+    reader = spark.read.format(data_format)
+    if data_format != "text":
+        reader = reader.schema("_unused STRING")
+    tail = "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/"
+    out = []
+    for uri in reader.load(folder).inputFiles():
+        out.append(unquote(uri[uri.rindex(tail) + len(tail):]))
+    return out
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move a file into place, creating the target folder when needed."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
+    parent = d.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
     return bool(fs.rename(s, d))
 
 
