@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 # Landing partitions are cut in China Standard Time (UTC+8).
 CHINA_ZONE = "+08:00"
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
 # Epoch milliseconds from 0001-01-01 to 9999-12-31, the range a timestamp holds.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
@@ -20,7 +24,7 @@ _MAX_MS = 253402300799999
 
 def utc_wall_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC time; null when out of range."""
-    return F.when(epoch_ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", epoch_ms, _EPOCH_NTZ))
+    return F.when(epoch_ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", epoch_ms, _epoch_ntz()))
 
 
 def local_time(epoch_ms: Column, zone: str) -> Column:
@@ -60,12 +64,12 @@ def utc_hour(ts: Column) -> Column:
 
 def epoch_micros_of_wall_time(ntz: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less time, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
 
 
 def wall_time_from_micros(micros: Column) -> Column:
     """Zone-less time that many microseconds after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 # yyyy-MM-dd HH:mm:ss.SSS exactly.
