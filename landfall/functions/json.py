@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 # A whole string holding a decimal integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def key_path(name: str) -> str:
@@ -76,8 +76,8 @@ def object_map(obj: Column) -> Column:
 
 
 # Variant type names of JSON integers: whole numbers, or decimals with no fraction digits.
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))\z"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_json_string(obj: Column, name: str) -> Column:

@@ -8,10 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal integer with an optional sign (no spaces, no fraction).
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-# A decimal number: optional sign, digits with an optional fraction, or a
-# fraction alone, with an optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def sanitize(value: Column) -> Column:
@@ -57,11 +54,6 @@ def plain_integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(PLAIN_INTEGER), text.try_cast(type_name))
 
 
-def decimal_double(text: Column) -> Column:
-    """A decimal number as a double, null when the text is not one."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-
-
 def join_fields(values: Sequence[Column], separator: str, null_text: str = "null") -> Column:
     """Join values as text; nulls print as ``null_text`` and nothing is escaped."""
     return F.concat_ws(separator, *[F.coalesce(v.cast("string"), F.lit(null_text)) for v in values])

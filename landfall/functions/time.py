@@ -73,7 +73,7 @@ def wall_time_from_micros(micros: Column) -> Column:
 
 
 # yyyy-MM-dd HH:mm:ss.SSS exactly.
-_DATETIME_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_DATETIME_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def parse_wall_time_millis(text: Column) -> Column:

@@ -18,7 +18,7 @@ EMPTY = "empty"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 # A decimal number without exponent: digits with an optional fraction, or a fraction alone.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Field names of the 17-field scenario event line, in order.
 SCENARIO_FIELDS = (
@@ -66,23 +66,28 @@ def scenario_event(line: Column, names: Sequence[str] = SCENARIO_FIELDS) -> list
     return [*cols, reason(line, parts, len(names)).alias("reject_reason")]
 
 
-# Empty unquoted fields must read as '' rather than null, so "missing" and
-# "empty" stay apart; this marker never occurs in text lines.
-_NO_NULL_TEXT = "\u0001\u0002null\u0002\u0001"
+# A quoted CSV field: quotes around text in which a quote is doubled.
+_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+
+
+def csv_field_count(text: Column) -> Column:
+    """Number of CSV fields: separators outside quoted sections, plus one."""
+    return F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, ""), ",", -1))
 
 
 def named_id(line: Column) -> list[Column]:
     """``id, name, reject_reason`` of a CSV line honouring '"' quoting; a trailing CR is removed."""
-    text = F.regexp_replace(line, "\r$", "")
-    rec = F.from_csv(text, "id STRING, name STRING", {"sep": ",", "quote": '"', "escape": '"', "nullValue": _NO_NULL_TEXT,
-                                                       "mode": "PERMISSIVE"})
+    text = F.regexp_replace(line, r"\r\z", "")
+    rec = F.from_csv(text, "id STRING, name STRING", {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     id_ = plain_integer(rec.getField("id"), "bigint")
+    enough = csv_field_count(text) >= 2
+    name = F.when(enough, F.coalesce(rec.getField("name"), F.lit("")))
     why = (
         F.when(line.isNull() | (text == ""), F.lit(EMPTY))
-        .when(rec.getField("name").isNull(), F.lit(TOO_FEW_FIELDS))
+        .when(~enough, F.lit(TOO_FEW_FIELDS))
         .when(id_.isNull(), F.lit(BAD_NUMBER))
     )
-    return [id_.alias("id"), rec.getField("name").alias("name"), why.alias("reject_reason")]
+    return [id_.alias("id"), name.alias("name"), why.alias("reject_reason")]
 
 
 def plain_number_text(value: Column) -> Column:
