@@ -6,6 +6,8 @@ job gives the same partition values wherever it runs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +29,24 @@ def utc_wall_time(epoch_ms: Column) -> Column:
     return F.when(epoch_ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", epoch_ms, _epoch_ntz()))
 
 
+def fixed_offset_ms(zone: str) -> int | None:
+    """Offset of a fixed-offset zone such as ``+08:00`` or ``UTC``, in ms; None for region zones."""
+    if zone in ("UTC", "Z", "+00:00"):
+        return 0
+    m = re.fullmatch(r"(?:UTC)?([+-])(\d{1,2})(?::?(\d{2}))?", zone)
+    if not m:
+        return None
+    sign = 1 if m.group(1) == "+" else -1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3) or 0) * 60) * 1000
+
+
 def local_time(epoch_ms: Column, zone: str) -> Column:
-    """Epoch milliseconds as zone-less wall-clock time in ``zone``."""
+    """Epoch milliseconds as zone-less wall-clock time in ``zone``.
+
+    A fixed offset is plain arithmetic; a region zone goes through its rules."""
+    offset = fixed_offset_ms(zone)
+    if offset is not None:
+        return F.when(epoch_ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", epoch_ms + offset, _epoch_ntz()))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_time(epoch_ms))
 
 

@@ -49,26 +49,6 @@ def rules_from(df: DataFrame) -> list[LandingRule]:
     return [LandingRule.from_row(r) for r in rows]
 
 
-def listed_values(obj: Column, columns: Sequence[str], overrides: Mapping[str, Column]) -> list[Column]:
-    """Sanitised text of each listed key, in order.
-
-    Reading a key consumes it, so a name listed a second time gives ''.
-    ``overrides`` replace payload keys by envelope values (such as the offset).
-    """
-    seen: set[str] = set()
-    values = []
-    for name in columns:
-        if name in seen:
-            value = F.lit("")
-        elif name in overrides:
-            value = overrides[name]
-        else:
-            value = J.field_text(obj, name)
-        seen.add(name)
-        values.append(sanitize(value))
-    return values
-
-
 @dataclass(frozen=True)
 class Landed:
     """Column expressions of one rule applied to one parsed message."""
@@ -86,20 +66,37 @@ def land(
     trailer: Sequence[Column] = (),
     zone: str = CHINA_ZONE,
     time_key: str = EVENT_TIME_KEY,
+    texts: Mapping[str, Column] | None = None,
 ) -> Landed:
     """Build the line, event day and reject reason of ``rule`` for a message.
 
     ``obj`` is the parsed object of ``value`` (null when not an object). The
     day is the ``yyyyMMdd`` of ``time_key`` read as epoch milliseconds in
     ``zone``, and '' when the rule does not list that key. ``trailer`` values
-    are appended unsanitised after the listed ones.
+    are appended unsanitised after the listed ones. ``texts`` may supply
+    already extracted key texts, so a key is read once for all rules.
     """
     overrides = dict(overrides or {})
-    parts = listed_values(obj, rule.columns, overrides)
+    texts = dict(texts or {})
+
+    def text(name: str) -> Column:
+        return texts.get(name, J.field_text(obj, name))
+
+    seen: set[str] = set()
+    parts = []
+    for name in rule.columns:
+        if name in seen:
+            part = F.lit("")
+        elif name in overrides:
+            part = overrides[name]
+        else:
+            part = text(name)
+        seen.add(name)
+        parts.append(sanitize(part))
     trailer_parts = [F.coalesce(t, F.lit("null")) for t in trailer]
     line = F.concat_ws(LINE_SEPARATOR, *parts, *trailer_parts)
     if time_key in rule.columns:
-        raw = overrides.get(time_key, J.field_text(obj, time_key))
+        raw = overrides.get(time_key, text(time_key))
         millis = J.integer_from_text(raw)
         usable = utc_wall_time(millis).isNotNull()
         dt = F.when(usable, local_text(millis, zone, "yyyyMMdd"))
@@ -129,19 +126,48 @@ def land_all(
     Returns ``keep`` columns plus ``table_name``, ``dt``, ``line`` and
     ``reject_reason`` (null for a landed line), one row per record and rule.
     ``overrides`` and ``trailer`` may refer to ``records`` columns.
+
+    The work is staged as projections so whole-stage code generation covers
+    it: the message is parsed once, each listed key is read once into its
+    own column, and lines are assembled from those columns. Several rules
+    are then unrolled into rows from finished columns.
     """
-    parsed = records.withColumn("_obj", J.parse_object(F.col(value_col)))
-    obj = F.col("_obj")
-    value = F.col(value_col)
-    per_rule = []
-    for rule in rules:
-        landed = land(value, obj, rule, overrides, trailer, zone)
-        per_rule.append(
-            F.struct(
-                F.lit(rule.sink_table).alias("table_name"),
-                landed.dt.alias("dt"),
-                F.when(landed.reason.isNull(), landed.line).alias("line"),
-                landed.reason.alias("reject_reason"),
-            )
+    overrides = dict(overrides or {})
+    names = sorted({n for r in rules for n in r.columns if n not in overrides})
+    key_cols = {n: f"_k{i}" for i, n in enumerate(names)}
+    override_cols = {n: f"_o{i}" for i, n in enumerate(sorted(overrides))}
+    trailer_cols = [f"_tr{i}" for i in range(len(trailer))]
+    parsed = records.select(
+        *keep, F.col(value_col).alias("_value"),
+        *[c.alias(override_cols[n]) for n, c in sorted(overrides.items())],
+        *[c.alias(n) for c, n in zip(trailer, trailer_cols)],
+        J.parse_object(F.col(value_col)).alias("_obj"),
+    )
+    extracted = parsed.select(
+        *keep, "_value", "_obj", *override_cols.values(), *trailer_cols,
+        *[J.field_text(F.col("_obj"), n).alias(c) for n, c in key_cols.items()],
+    )
+    texts = {n: F.col(c) for n, c in key_cols.items()}
+    over = {n: F.col(c) for n, c in override_cols.items()}
+    outputs = []
+    for i, rule in enumerate(rules):
+        trailer_for_rule = [F.col(c) for c in trailer_cols]
+        landed = land(F.col("_value"), F.col("_obj"), rule, over, trailer_for_rule, zone, texts=texts)
+        outputs.append((rule, landed, i))
+    built = extracted.select(
+        *keep,
+        *[c for rule, landed, i in outputs for c in (
+            landed.dt.alias(f"_dt{i}"), landed.line.alias(f"_line{i}"), landed.reason.alias(f"_why{i}"))],
+    )
+    per_rule = [
+        F.struct(
+            F.lit(rule.sink_table).alias("table_name"),
+            F.col(f"_dt{i}").alias("dt"),
+            F.when(F.col(f"_why{i}").isNull(), F.col(f"_line{i}")).alias("line"),
+            F.col(f"_why{i}").alias("reject_reason"),
         )
-    return parsed.select(*keep, F.inline(F.array(*per_rule)))
+        for rule, _, i in outputs
+    ]
+    if len(per_rule) == 1:
+        return built.select(*keep, per_rule[0].alias("_r")).select(*keep, "_r.*")
+    return built.select(*keep, F.inline(F.array(*per_rule)))
