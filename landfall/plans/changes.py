@@ -96,3 +96,48 @@ def users_as_of_time(spark: SparkSession, root: str,
     live = versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
     best = live.groupBy("id").agg(F.max_by(F.struct("name", "version"), F.col("version")).alias("v"))
     return best.select("id", "v.name", "v.version")
+
+
+# Reference SQL of distinct typed change events (a common prefix of the queries below).
+CHANGE_EVENTS_SQL = """
+WITH events AS (
+    SELECT DISTINCT partition_id, record_offset, record_value FROM change_msgs
+    WHERE record_value IS NOT NULL AND json_valid(record_value) AND json_type(record_value) = 'OBJECT'),
+typed AS (
+    SELECT partition_id, record_offset,
+           json_extract_string(record_value, '$.op') AS op,
+           TRY_CAST(json_extract_string(record_value, '$.before.id') AS BIGINT) AS before_id,
+           json_extract_string(record_value, '$.before.name') AS before_name,
+           TRY_CAST(json_extract_string(record_value, '$.after.id') AS BIGINT) AS after_id,
+           json_extract_string(record_value, '$.after.name') AS after_name,
+           json_extract_string(record_value, '$.source.db') AS db,
+           json_extract_string(record_value, '$.source.table') AS table_name,
+           json_extract_string(record_value, '$.source.file') AS binlog_file,
+           TRY_CAST(json_extract_string(record_value, '$.source.pos') AS BIGINT) AS binlog_pos,
+           TRY_CAST(json_extract_string(record_value, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+           TRY_CAST(json_extract_string(record_value, '$.ts_ms') AS BIGINT) AS ts_ms
+    FROM events)
+"""
+
+
+# Reference SQL of captured app_config.t_user events.
+CAPTURE_CONFIG_CHANGES_SQL = CHANGE_EVENTS_SQL + """
+SELECT * FROM typed WHERE db = 'app_config' AND table_name = 't_user'
+"""
+
+
+# Reference SQL of log events from binlog.000001 position 20000 on.
+CHANGES_FROM_POSITION_SQL = CHANGE_EVENTS_SQL + """
+SELECT partition_id, record_offset, op, before_id, before_name, after_id, after_name, binlog_file, binlog_pos
+FROM typed
+WHERE db = 'app_config' AND table_name = 't_user' AND op <> 'r'
+  AND (CAST(split_part(binlog_file, '.', -1) AS BIGINT), binlog_pos) >= (1, 20000)
+"""
+
+
+# Reference SQL of daily event counts per database, table and operation.
+CHANGE_OP_COUNTS_SQL = CHANGE_EVENTS_SQL + """
+SELECT db, table_name, op, CAST(make_timestamp(source_ts_ms * 1000) AS DATE) AS day, count(*) AS events
+FROM typed
+GROUP BY ALL
+"""

@@ -177,3 +177,11 @@ __all__ = [
     "contact_rejects", "reject_counts_by_hour", "landing_volume_by_day", "late_contact_partitions",
     "routing_column_coverage", "routing_rule_lookup", "split_column_list",
 ]
+
+
+# Reference SQL of landing rule 1 with lowerCamel column names.
+ROUTING_RULE_LOOKUP_SQL = """
+SELECT id, source_table AS sourceTable, source_type AS sourceType, sink_table AS sinkTable,
+       sink_type AS sinkType, sink_columns AS sinkColumns
+FROM routing_config WHERE id = 1
+"""

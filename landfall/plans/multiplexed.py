@@ -131,3 +131,19 @@ def mux_stream_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     return msgs.groupBy(stream_id.alias("stream_id"), utc_hour(F.col("record_ts")).alias("hour")).agg(
         F.count("*").alias("records"), F.sum(F.coalesce(utf8_length(F.col("record_value")), F.lit(0))).cast("bigint").alias("bytes")
     )
+
+
+# Reference SQL of the flattened registry column lists.
+REGISTRY_COLUMNS_SQL = """
+WITH streams AS (
+         SELECT version, config, unnest(json_keys(config, '$.tableMap')) AS stream_id FROM stream_registry),
+     lists AS (
+         SELECT version, stream_id, json_extract(config, '$.tableMap."' || stream_id || '".colums') AS cols FROM streams),
+     items AS (
+         SELECT version, stream_id, cols, unnest(range(CAST(json_array_length(cols) AS BIGINT))) AS i
+         FROM lists WHERE cols IS NOT NULL)
+SELECT version, stream_id, CAST(i + 1 AS INTEGER) AS position,
+       json_extract_string(cols, '$[' || i || '].colName') AS col_name
+FROM items
+WHERE json_extract_string(cols, '$[' || i || '].colName') IS NOT NULL
+"""

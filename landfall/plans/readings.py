@@ -194,3 +194,21 @@ def city_product_daily_files(spark: SparkSession, root: str, zone: str = CHINA_Z
     target = scratch_path(spark, "city_product")
     write_named_parts(spark, daily, target, batch_id=0, prefix=CITY_FILE_PREFIX, suffix=CITY_FILE_SUFFIX)
     return read_lines_exact(spark, target)
+
+
+# Reference SQL of the daily speed summary per vehicle.
+VEHICLE_SPEED_DAILY_STATS_SQL = r"""
+WITH lines AS (SELECT DISTINCT topic, partition_id, record_offset, line FROM reading_lines WHERE topic = 'vehicle_txt'),
+     fields AS (SELECT string_split(line, ' ') AS f FROM lines WHERE line IS NOT NULL AND line <> ''),
+     readings AS (
+         SELECT f[1] AS car_no, TRY_CAST(f[2] AS DOUBLE) AS speed, TRY_CAST(f[3] AS BIGINT) AS ts
+         FROM fields
+         WHERE len(f) >= 3
+           AND regexp_full_match(f[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+           AND regexp_full_match(f[3], '[+-]?[0-9]+'))
+SELECT car_no, CAST(make_timestamp((ts + 28800000) * 1000) AS DATE) AS day, count(*) AS readings,
+       avg(speed) AS avg_speed, max(speed) AS max_speed, min(speed) AS min_speed
+FROM readings
+WHERE ts IS NOT NULL
+GROUP BY ALL
+"""

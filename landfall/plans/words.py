@@ -78,3 +78,35 @@ def publish_window_counts_json(spark: SparkSession, root: str) -> DataFrame:
     write_topic_folder(window_count_payloads(sliding_word_counts(spark, root)), target)
     back = read_topic_folder(spark, target)
     return back.select("window_start", "word", F.col("value").alias("payload"))
+
+
+# Reference SQL of the space-split tokens of distinct lines (a common prefix of the queries below).
+TOKENS_SQL = """
+WITH lines AS (SELECT DISTINCT partition_id, record_offset, line FROM text_lines WHERE line IS NOT NULL),
+     split AS (
+         SELECT partition_id, record_offset,
+                CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+                     ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+         FROM lines),
+     tokens AS (
+         SELECT partition_id, record_offset, unnest(range(len(toks))) AS pos, unnest(toks) AS word FROM split)
+"""
+
+
+# Reference SQL of one row per token.
+EXPLODE_WORDS_SQL = TOKENS_SQL + """
+SELECT partition_id, record_offset, CAST(pos AS INTEGER) AS pos, word FROM tokens
+"""
+
+
+# Reference SQL of the final word:::total messages.
+WORD_TOTALS_SQL = TOKENS_SQL + """
+SELECT word, count(*) AS total, word || ':::' || count(*) AS message FROM tokens GROUP BY word
+"""
+
+
+# Reference SQL of the twenty most frequent non-empty words.
+TOP_WORDS_SQL = TOKENS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, word, total
+FROM (SELECT word, count(*) AS total FROM tokens WHERE word <> '' GROUP BY word ORDER BY total DESC, word LIMIT 20)
+"""
