@@ -87,3 +87,10 @@ def test_named_parts_are_replay_safe(spark, tmp):
     write_named_parts(spark, lines, out, 7, prefix="data", suffix=".txt", max_records_per_file=1)
     got = sorted(tuple(r) for r in read_lines_exact(spark, out).collect())
     assert got == [("20250101", "x,1"), ("20250101", "y\r"), ("20250102", "")]
+
+
+def test_contact_profile_equals_direct_aggregate(spark, odd):
+    from landfall.plans import contact_topic
+    merged = sorted(tuple(r) for r in contact_topic.contact_latest_profile(spark, odd).collect())
+    direct = sorted(tuple(r) for r in contact_topic.contact_latest_state(spark, odd).collect())
+    assert merged == direct and merged
