@@ -8,7 +8,7 @@ the text form the landing jobs write.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space is space, tab, CR and LF.
@@ -94,3 +94,13 @@ def field_number(obj: Column, name: str) -> Column:
     """A JSON number or a numeric string as a double; null for anything else."""
     text = field_text(obj, name)
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+
+def with_parsed_object(df: DataFrame, text_col: str, name: str = "obj") -> DataFrame:
+    """Add the parsed object of ``text_col`` as column ``name``, parsed exactly once per row.
+
+    The parse runs inside a generator. A filter written later on anything
+    derived from the object cannot be pushed below a generator, so the
+    optimizer never copies the parse into such a filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias(name)))))

@@ -30,7 +30,8 @@ def parse_changes(msgs: DataFrame, value_col: str = "record_value") -> DataFrame
     """Typed change events of the JSON envelopes; tombstones and non-JSON values are dropped."""
     env = F.from_json(F.col(value_col), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     is_object = parse_object(F.col(value_col)).isNotNull()
-    parsed = msgs.where(F.col(value_col).isNotNull() & is_object).withColumn("_env", env)
+    # The envelope is parsed inside a generator so later filters cannot copy the parse.
+    parsed = msgs.where(F.col(value_col).isNotNull() & is_object).select("*", F.inline(F.array(F.struct(env.alias("_env")))))
     parsed = parsed.where(F.col("_env._corrupt").isNull())
     e = F.col("_env")
 

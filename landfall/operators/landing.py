@@ -137,12 +137,11 @@ def land_all(
     key_cols = {n: f"_k{i}" for i, n in enumerate(names)}
     override_cols = {n: f"_o{i}" for i, n in enumerate(sorted(overrides))}
     trailer_cols = [f"_tr{i}" for i in range(len(trailer))]
-    parsed = records.select(
+    parsed = J.with_parsed_object(records.select(
         *keep, F.col(value_col).alias("_value"),
         *[c.alias(override_cols[n]) for n, c in sorted(overrides.items())],
         *[c.alias(n) for c, n in zip(trailer, trailer_cols)],
-        J.parse_object(F.col(value_col)).alias("_obj"),
-    )
+    ), "_value", "_obj")
     extracted = parsed.select(
         *keep, "_value", "_obj", *override_cols.values(), *trailer_cols,
         *[J.field_text(F.col("_obj"), n).alias(c) for n, c in key_cols.items()],
@@ -168,6 +167,6 @@ def land_all(
         )
         for rule, _, i in outputs
     ]
-    if len(per_rule) == 1:
-        return built.select(*keep, per_rule[0].alias("_r")).select(*keep, "_r.*")
+    # Rules are unrolled by a generator, which also keeps filters on the
+    # result (such as on the reject reason) from being copied below it.
     return built.select(*keep, F.inline(F.array(*per_rule)))

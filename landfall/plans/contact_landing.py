@@ -143,9 +143,8 @@ def routing_column_coverage(spark: SparkSession, root: str) -> DataFrame:
     listed = [(r.rule_id, pos, name) for r in rules for pos, name in enumerate(r.columns, start=1)]
     names = sorted({name for _, _, name in listed})
     messages = read_messages(spark, root, "contact_msgs", ("partition_id", "record_offset", "record_value"))
-    records = messages.dropDuplicates(["partition_id", "record_offset"]).select(
-        J.parse_object(F.col("record_value")).alias("obj")
-    ).where(F.col("obj").isNotNull())
+    unique = messages.dropDuplicates(["partition_id", "record_offset"]).select("record_value")
+    records = J.with_parsed_object(unique, "record_value").where(F.col("obj").isNotNull())
     presence = [
         F.count(F.lit(1)).alias("total"),
         *[

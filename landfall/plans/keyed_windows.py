@@ -18,9 +18,8 @@ ARRIVAL_ORDER = ["record_ts", "partition_id", "record_offset"]
 
 def parse_keyed(msgs: DataFrame) -> DataFrame:
     """Keyed events with a string ``id`` and an integer epoch-ms ``ts``; others are dropped."""
-    obj = J.parse_object(F.col("record_value"))
     keep = [c for c in msgs.columns if c != "record_value"]
-    parsed = msgs.select(*keep, obj.alias("obj")).where(F.col("obj").isNotNull())
+    parsed = J.with_parsed_object(msgs, "record_value").where(F.col("obj").isNotNull())
     ok = J.is_json_string(F.col("obj"), "id") & J.is_json_integer(F.col("obj"), "ts")
     return parsed.where(ok).select(*keep, J.field_text(F.col("obj"), "id").alias("id"),
                                    J.field_integer(F.col("obj"), "ts").alias("ts")).where(F.col("ts").isNotNull())

@@ -34,9 +34,7 @@ def mux_records(spark: SparkSession, root: str) -> DataFrame:
     """Distinct multiplexed records that are JSON objects, with the payload as a map."""
     prepare(spark)
     msgs = read_messages(spark, root, "mux_msgs", ("partition_id", "record_offset", "record_value", "record_ts"))
-    parsed = distinct_records(msgs).select(
-        "partition_id", "record_offset", "record_ts", J.parse_object(F.col("record_value")).alias("obj")
-    )
+    parsed = J.with_parsed_object(distinct_records(msgs), "record_value")
     return parsed.where(F.col("obj").isNotNull()).select(
         "partition_id", "record_offset", "record_ts",
         J.field_text(F.col("obj"), STREAM_KEY).alias("stream_id"),

@@ -26,9 +26,8 @@ TOPIC_PARTITIONS = 4
 
 def parse_orders(msgs: DataFrame) -> DataFrame:
     """Order rows with a valid ``yyyy-MM-dd HH:mm:ss.SSS`` log time, plus a reject reason for the rest."""
-    obj = J.parse_object(F.col("record_value"))
     keep = [c for c in msgs.columns if c != "record_value"]
-    parsed = msgs.select(*keep, obj.alias("obj"))
+    parsed = J.with_parsed_object(msgs, "record_value")
     log_text = J.field_text(F.col("obj"), "log_ts")
     log_ts = F.when(J.is_json_string(F.col("obj"), "log_ts"), parse_wall_time_millis(log_text))
     return parsed.select(

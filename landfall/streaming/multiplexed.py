@@ -53,8 +53,8 @@ class RegistryCache:
 
 def land_with_registry(records: DataFrame, streams: DataFrame, zone: str = CHINA_ZONE) -> DataFrame:
     """Multiplexed records as ``target, dt, line, reject_reason`` under one registry version."""
-    obj = J.parse_object(F.col("record_value"))
-    parsed = records.select("record_ts", obj.alias("obj")).where(F.col("obj").isNotNull()).select(
+    parsed = J.with_parsed_object(records.select("record_ts", "record_value"), "record_value")
+    parsed = parsed.where(F.col("obj").isNotNull()).select(
         "record_ts", J.field_text(F.col("obj"), STREAM_KEY).alias("stream_id"), J.object_map(F.col("obj")).alias("payload")
     )
     joined = parsed.join(F.broadcast(streams.withColumn("registered", F.lit(True))), "stream_id", "left")
