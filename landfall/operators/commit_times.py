@@ -36,6 +36,9 @@ def partition_due_times(
     arrival order columns, the first of which is the arrival timestamp.
     """
     keys = list(partition_cols)
+    # The rows feed several branches below; write the few columns needed once
+    # to the checkpoint folder instead of re-reading and re-parsing per branch.
+    rows = rows.select(*keys, time_col, *arrival_order).checkpoint()
     arrival = F.struct(*[F.col(c) for c in arrival_order])
     firsts = rows.groupBy(*keys).agg(F.min(arrival).alias("_first")).withColumn("_start", start_ms)
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 _HANDLES: dict[int, tuple] = {}
+_FILESYSTEMS: dict[tuple[int, str], object] = {}
+_STORE = re.compile(r"^[A-Za-z][\w+.-]*://[^/]*|^[A-Za-z][\w+.-]*:")
 
 
 def _fs(spark: SparkSession, path: str):
-    # Resolving JVM classes through the gateway is slow; keep one handle per context.
+    # Resolving JVM classes and file systems through the gateway is slow, so
+    # one handle per context and one file system per store are kept.
     sc = spark.sparkContext
     handle = _HANDLES.get(id(sc))
     if handle is None:
@@ -17,7 +22,13 @@ def _fs(spark: SparkSession, path: str):
         _HANDLES[id(sc)] = handle
     path_class, conf = handle
     jpath = path_class(path)
-    return jpath.getFileSystem(conf), jpath
+    match = _STORE.match(path)
+    key = (id(sc), match.group(0) if match else "")
+    fs = _FILESYSTEMS.get(key)
+    if fs is None:
+        fs = jpath.getFileSystem(conf)
+        _FILESYSTEMS[key] = fs
+    return fs, jpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -93,13 +104,17 @@ def staged_files(spark: SparkSession, folder: str, data_format: str) -> list[str
     return out
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a file into place, creating the target folder when needed."""
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def rename(spark: SparkSession, src: str, dst: str, make_parent: bool = True) -> bool:
+    """Move a file into place, creating the target folder unless the caller already did."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
+    if make_parent:
+        fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
 
 
