@@ -125,3 +125,27 @@ def row_versions(events: DataFrame) -> DataFrame:
         F.timestamp_millis(nxt.getField("source_ts_ms")).alias("valid_to"),
         F.coalesce(nxt.getField("op") == DELETE, F.lit(False)).alias("deleted"),
     )
+
+
+INITIAL, LATEST, POSITION = "initial", "latest", "position"
+
+
+def changes_from(events: DataFrame, mode: str = INITIAL, binlog_file: str | None = None,
+                 position: int | None = None, after: Column | None = None) -> DataFrame:
+    """Choose where a change feed starts.
+
+    ``initial``: snapshot reads, then the log. ``latest``: log events only,
+    newer than ``after`` (a condition marking what arrived after the start;
+    a stream started with ``startingOffsets='latest'`` needs none).
+    ``position``: log events at or after a binlog file and position.
+    """
+    if mode == INITIAL:
+        return events
+    if mode == LATEST:
+        log = events.where(F.col("op") != SNAPSHOT)
+        return log if after is None else log.where(after)
+    if mode == POSITION:
+        if binlog_file is None or position is None:
+            raise ValueError("a position start needs a binlog file and position")
+        return from_position(events, binlog_file, position)
+    raise ValueError(f"unknown start mode {mode!r}")

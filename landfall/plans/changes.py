@@ -141,3 +141,16 @@ SELECT db, table_name, op, CAST(make_timestamp(source_ts_ms * 1000) AS DATE) AS
 FROM typed
 GROUP BY ALL
 """
+
+
+def change_feed_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and UTC hour of the source commit, how far capture (ts_ms) ran behind it:
+    event count and approximate median, 95th percentile and greatest lag in ms."""
+    events = change_events(spark, root).where(F.col("source_ts_ms").isNotNull() & F.col("ts_ms").isNotNull())
+    lag = F.col("ts_ms") - F.col("source_ts_ms")
+    hour = F.timestamp_millis(F.floor(F.col("source_ts_ms") / 3_600_000) * 3_600_000)
+    q = F.percentile_approx(lag, [0.5, 0.95], 10000)
+    out = events.groupBy("db", "table_name", hour.alias("hour")).agg(
+        F.count("*").alias("events"), q.alias("q"), F.max(lag).alias("max_lag_ms"))
+    return out.select("db", "table_name", "hour", "events", F.col("q")[0].alias("p50_lag_ms"),
+                      F.col("q")[1].alias("p95_lag_ms"), "max_lag_ms")

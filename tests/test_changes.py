@@ -49,3 +49,16 @@ def test_capture_filters_tables_and_position(spark, odd):
     assert later.where(F.col("op") == "r").count() == 0
     bad = later.where((file_sequence(F.col("binlog_file")) == 1) & (F.col("binlog_pos") < 20000)).count()
     assert bad == 0
+
+
+def test_start_modes(spark):
+    from landfall.operators.changes import changes_from
+    rows = [("r", "binlog.000001", 0), ("c", "binlog.000001", 100), ("u", "binlog.000002", 5), ("d", "binlog.000002", 50)]
+    events = spark.createDataFrame(rows, "op string, binlog_file string, binlog_pos bigint")
+    def ops(df):
+        return sorted(r["op"] for r in df.collect())
+
+    assert ops(changes_from(events, "initial")) == ["c", "d", "r", "u"]
+    assert ops(changes_from(events, "latest")) == ["c", "d", "u"]
+    assert ops(changes_from(events, "latest", after=F.col("binlog_pos") > 10)) == ["c", "d"]
+    assert ops(changes_from(events, "position", "binlog.000002", 5)) == ["d", "u"]
