@@ -124,10 +124,17 @@ def mux_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def mux_stream_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Messages and bytes per stream and UTC hour on the multiplexed topic."""
     prepare(spark)
-    msgs = distinct_records(read_messages(spark, root, "mux_msgs", ("partition_id", "record_offset", "record_value", "record_ts")))
-    stream_id = J.field_text(J.parse_object(F.col("record_value")), STREAM_KEY)
-    return msgs.groupBy(stream_id.alias("stream_id"), utc_hour(F.col("record_ts")).alias("hour")).agg(
-        F.count("*").alias("records"), F.sum(F.coalesce(utf8_length(F.col("record_value")), F.lit(0))).cast("bigint").alias("bytes")
+    msgs = read_messages(spark, root, "mux_msgs", ("partition_id", "record_offset", "record_value", "record_ts"))
+    # Each message is reduced to its stream, hour and size before the copies
+    # are dropped, so the deduplicating shuffle carries no message text.
+    sized = msgs.select(
+        "partition_id", "record_offset",
+        J.field_text(J.parse_object(F.col("record_value")), STREAM_KEY).alias("stream_id"),
+        utc_hour(F.col("record_ts")).alias("hour"),
+        F.coalesce(utf8_length(F.col("record_value")), F.lit(0)).alias("_bytes"),
+    )
+    return distinct_records(sized).groupBy("stream_id", "hour").agg(
+        F.count("*").alias("records"), F.sum("_bytes").cast("bigint").alias("bytes")
     )
 
 
