@@ -89,7 +89,3 @@ def named_id(line: Column) -> list[Column]:
     )
     return [id_.alias("id"), name.alias("name"), why.alias("reject_reason")]
 
-
-def plain_number_text(value: Column) -> Column:
-    """A number as plain decimal text."""
-    return value.cast("string")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions import json as J
 from landfall.functions.time import epoch_micros_of_wall_time, parse_wall_time_millis, wall_time_from_micros
 from landfall.operators.ordering import with_earlier_max
-from landfall.plans.readings import unique_name
-from landfall.session import prepare, scratch_path
+from landfall.session import prepare, scratch_path, unique_name
 from landfall.sinks.topics import fixed_partition, position_key, read_topic_folder, to_json_keep_nulls, write_topic_folder
 from landfall.sinks.warehouse import create_table
 from landfall.sources.tables import distinct_records, read_message_stream, read_messages

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from landfall.operators.delimited import (
     SCENARIO_FIELDS, named_id, scenario_event, sensor_reading, vehicle_reading,
 )
 from landfall.operators.ordering import with_earlier_max
-from landfall.session import scratch_path
+from landfall.session import scratch_path, unique_name
 from landfall.sinks.files import overwrite_single_text_file, read_lines_exact, write_named_parts
 from landfall.sinks.warehouse import create_table, insert_by_position, insert_into_partition
 from landfall.sources.tables import read_message_stream, read_table
@@ -31,10 +29,6 @@ def topic_lines(spark: SparkSession, root: str, topic: str) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEY))
 
 
-def unique_name(stem: str) -> str:
-    return f"{stem}_{uuid.uuid4().hex[:12]}"
-
-
 def parsed_sensor_txt(spark: SparkSession, root: str) -> DataFrame:
     lines = topic_lines(spark, root, "water_sensor_txt")
     return lines.select("partition_id", "record_offset", "record_ts", *sensor_reading(F.col("line"), " "))

@@ -5,7 +5,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.sinks.files import read_lines_exact, write_named_parts
 from landfall.sinks.merge import DELETED, KeyedTable, latest_by

@@ -56,3 +56,30 @@ def test_strict_access_load(spark, tmp):
     other = f"strict_{uuid.uuid4().hex[:8]}"
     with pytest.raises(Exception, match="malformed access message"):
         load_access_log(spark, dirty, other, os.path.join(tmp, other), os.path.join(tmp, "ckpt2"), strict=True)
+
+
+def test_relay_frame_drops_copies(spark, tmp):
+    from landfall.streaming.relay import relay_messages
+    t0 = dt.datetime(2025, 3, 3)
+    rows = [(0, 1, "k", "a", t0), (0, 1, "k", "a", t0), (1, 1, None, None, t0)]
+    folder = os.path.join(tmp, "in")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(folder)
+    stream = spark.readStream.schema(ENVELOPE).parquet(folder)
+    out = os.path.join(tmp, "out")
+    (relay_messages(stream).writeStream.format("parquet").option("checkpointLocation", os.path.join(tmp, "c"))
+     .trigger(availableNow=True).start(out)).awaitTermination()
+    assert sorted((r["key"], r["value"]) for r in spark.read.parquet(out).collect()) == [("0:1", "a"), ("1:1", None)]
+
+
+def test_catalog_helpers(spark, tmp):
+    from landfall.sinks.warehouse import as_view, create_table, insert_values, use_database
+    names = use_database(spark, "landfall_test_db")
+    assert "landfall_test_db" in names
+    table = f"landfall_test_db.activity_{uuid.uuid4().hex[:8]}"
+    create_table(spark, table, "activity_name STRING, start_time STRING, id STRING", location=os.path.join(tmp, "act"))
+    insert_values(spark, table, ["id", "activity_name"], [("1", "spring sale"), ("2", None)])
+    got = sorted(tuple(r) for r in spark.table(table).select("id", "activity_name", "start_time").collect())
+    assert got == [("1", "spring sale", None), ("2", None, None)]
+    view = as_view(spark.table(table), "activity_view")
+    assert spark.sql("SELECT count(*) AS n FROM activity_view").first()["n"] == 2 and view.count() == 2
+    use_database(spark, "default", create=False)
