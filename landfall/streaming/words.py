@@ -46,3 +46,13 @@ def start_word_count_publisher(
 
     return (totals.writeStream.outputMode("update").foreachBatch(emit)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def kafka_publisher(servers: str, topic: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``publish`` function for :func:`start_word_count_publisher` that writes each batch to Kafka."""
+    from landfall.sinks.topics import write_kafka
+
+    def publish(frame: DataFrame, batch_id: int) -> None:
+        write_kafka(frame, servers, topic, options)
+
+    return publish

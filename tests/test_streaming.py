@@ -102,3 +102,29 @@ def test_multiplexed_stream_lands_registered_streams(spark, smallest, tmp):
     assert landed.count() > 0
     assert landed.where(F.col("line").contains("\n")).count() == 0
     assert os.listdir(os.path.join(out, "_registry_versions"))
+
+
+def test_daily_vehicle_files_stream_equals_batch(spark, smallest, tmp):
+    from landfall.operators.delimited import vehicle_reading
+    from landfall.plans import readings
+    from landfall.sinks.files import read_lines_exact
+    from landfall.streaming.files import start_daily_named_files
+
+    source = os.path.join(tmp, "lines")
+    schema = chunked(spark, f"{smallest}/reading_lines.parquet", source, F.col("record_ts"), chunks=3)
+
+    def to_lines(batch):
+        vehicles = batch.where(F.col("topic") == "vehicle_txt").dropDuplicates(["topic", "partition_id", "record_offset"])
+        return readings.vehicle_lines(vehicles.select("record_ts", *vehicle_reading(F.col("line"))))
+
+    out, ckpt = os.path.join(tmp, "out"), os.path.join(tmp, "ckpt")
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk=*")
+        start_daily_named_files(spark, stream, out, ckpt, "data", ".txt", transform=to_lines,
+                                max_records_per_file=50).awaitTermination()
+    got = Counter(tuple(r) for r in read_lines_exact(spark, out).collect())
+    expected = Counter(tuple(r) for r in readings.reformat_vehicle_daily_files(spark, smallest).collect())
+    assert got == expected
+    names = [n for folder, _, files in os.walk(out) if "/_" not in folder[len(out):]
+             for n in files if not n.startswith((".", "_"))]
+    assert names and all(n.startswith("data-") and n.endswith(".txt") for n in names)
