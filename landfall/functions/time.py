@@ -24,6 +24,12 @@ _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
 
 
+def processing_time(clock: Column | None = None) -> Column:
+    """Wall-clock processing time: ``clock`` when given (tests pass a column), else the
+    query's current time, which is constant within a micro-batch."""
+    return clock if clock is not None else F.current_timestamp()
+
+
 def utc_wall_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC time; null when out of range."""
     return F.when(epoch_ms.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", epoch_ms, _epoch_ntz()))

@@ -98,5 +98,7 @@ def attach_version(records: DataFrame, ts_col: str, registry: DataFrame, last_lo
         & (ts >= spans["valid_from"])
         & (spans["valid_to"].isNull() | (ts < spans["valid_to"]))
     )
-    joined = keyed.join(spans, cond, "left")
+    # Spans hold one row per version and day of the registry's history, a size
+    # bounded by that history, so they are broadcast and records never shuffle by day.
+    joined = keyed.join(F.broadcast(spans), cond, "left")
     return joined.select(*[keyed[c] for c in records.columns], spans["version"].alias("registry_version"))
