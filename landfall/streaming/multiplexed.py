@@ -85,7 +85,8 @@ def start_multiplexed_landing(
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         version, streams = registry.current()
         lines = land_with_registry(batch, streams, zone).where(F.col("reject_reason").isNull())
-        write_named_parts(spark, lines, output, batch_id, partition_cols=("target", "dt"), prefix=prefix, suffix=suffix)
+        write_named_parts(spark, lines, output, batch_id, partition_cols=("target", "dt"), prefix=prefix, suffix=suffix,
+                          rebalance=False)
         fs.touch(spark, f"{output}/_registry_versions/batch={batch_id}", str(version))
 
     return (unique.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
