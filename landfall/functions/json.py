@@ -42,15 +42,30 @@ def field(obj: Column, name: str) -> Column:
 
 
 def field_text(obj: Column, name: str) -> Column:
-    """Text of a top-level key: strings as they are, numbers in shortest decimal
-    form, booleans as ``true``/``false``, objects and arrays as compact JSON with
-    sorted keys. Absent keys and JSON null give null."""
-    return F.try_variant_get(obj, key_path(name), "string")
+    """Text of a top-level key: strings as they are, integers exactly, numbers with a
+    fraction in shortest double form, booleans as ``true``/``false``, objects and
+    arrays as compact JSON with sorted keys. Absent keys and JSON null give null."""
+    return variant_text(field(obj, name))
+
+
+# Variant types of JSON numbers written with a fraction or exponent. The parser stores a decimal
+# fraction as a decimal with trailing zeros dropped (67.00 becomes 67), and an exponent form as a
+# double; a scale-0 decimal wider than 18 digits is an integer too large for 64 bits.
+_DECIMAL_FRACTION = r"^DECIMAL\(([0-9]+,[1-9][0-9]*|([1-9]|1[0-8]),0)\)\z"
+_DOUBLE = r"^(DOUBLE|FLOAT)\z"
 
 
 def variant_text(value: Column) -> Column:
-    """The same text rule as :func:`field_text`, for a variant column."""
-    return value.cast("string")
+    """Text of a variant value: strings as they are, integers exactly, numbers written with a
+    fraction in shortest decimal form with at least one fraction digit (``50.10`` gives ``50.1``,
+    ``67.00`` gives ``67.0``), objects and arrays as compact JSON with sorted keys; JSON null
+    gives null."""
+    kind = F.schema_of_variant(value)
+    text = value.cast("string")
+    decimal = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+    return (F.when(kind.rlike(_DECIMAL_FRACTION), decimal)
+            .when(kind.rlike(_DOUBLE), value.cast("double").cast("string"))
+            .otherwise(text))
 
 
 def has_key(obj: Column, name: str) -> Column:

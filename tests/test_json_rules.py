@@ -49,3 +49,12 @@ def test_json_types(spark):
     assert one_column(spark, [doc], lambda c: J.is_json_integer(obj(c), "s")) == [False]
     assert one_column(spark, [doc], lambda c: J.is_json_integer(obj(c), "d")) == [False]
     assert one_column(spark, [doc], lambda c: J.is_json_string(obj(c), "s")) == [True]
+
+
+def test_number_text(spark):
+    doc = '{"a":50.10,"b":67.00,"c":-3,"d":12345678.90,"e":1e3,"f":99999999999999999999999,"g":0.5}'
+    got = {}
+    for k in "abcdefg":
+        got[k] = one_column(spark, [doc], lambda c, k=k: J.field_text(J.parse_object(c), k))[0]
+    assert got == {"a": "50.1", "b": "67.0", "c": "-3", "d": "12345678.9", "e": "1000.0",
+                   "f": "99999999999999999999999", "g": "0.5"}
