@@ -118,3 +118,103 @@ def test_multiplexed_lines(spark, odd):
         expected[(text(doc["sink_dir"]), local.strftime("%Y%m%d"), "|".join([clean(residual), *values]))] += 1
     got = Counter(tuple(r) for r in multiplexed.land_multiplexed_streams(spark, odd).collect())
     assert got == expected
+
+
+def java_split_columns(text):
+    if text == "":
+        return [""]
+    parts = text.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def value_text(v):
+    if v is None:
+        return ""
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return repr(v) if isinstance(v, float) else str(v)
+
+
+def test_activity_lineage_lines(spark, odd):
+    from landfall.plans import activity
+
+    rules = [(r["sink_table"], java_split_columns(r["sink_columns"]))
+             for r in spark.read.parquet(f"{odd}/routing_config.parquet").collect()
+             if r["source_table"] == "promo_activity" and r["sink_columns"] is not None]
+    seen, expected = set(), Counter()
+    epoch = dt.datetime(1970, 1, 1)
+    for r in spark.read.parquet(f"{odd}/activity_msgs.parquet").collect():
+        if r["message_id"] in seen:
+            continue
+        seen.add(r["message_id"])
+        try:
+            doc = json_object(bytes(r["payload"]).decode("utf-8"))
+        except (UnicodeDecodeError, TypeError):
+            continue
+        if doc is None:
+            continue
+        publish_ms = (r["publish_time"].replace(tzinfo=None) - epoch) // dt.timedelta(milliseconds=1)
+        doc["messageId"], doc["publishTime"] = r["message_id"], publish_ms
+        for table, cols in rules:
+            day = ""
+            if "event_time" in cols:
+                text = value_text(doc.get("event_time")) if doc.get("event_time") is not None else None
+                if text is None or not INTEGER.fullmatch(text):
+                    continue
+                day = (epoch + dt.timedelta(milliseconds=int(text) + 8 * 3600 * 1000)).strftime("%Y%m%d")
+            used, parts = set(), []
+            for c in cols:
+                v = "" if c in used else value_text(doc.get(c))
+                used.add(c)
+                parts.append(v.replace("|", ",").replace("\r", "").replace("\n", ""))
+            trailer = ["null" if k in cols else str(doc[k]) for k in ("messageId", "publishTime")]
+            expected[(table, day, "^".join(parts + trailer))] += 1
+    got = Counter(tuple(r) for r in activity.land_activity_with_lineage(spark, odd).collect())
+    assert got == expected
+
+
+def test_order_totals(spark, odd):
+    from landfall.plans import orders
+
+    pattern = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}")
+    number = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def as_number(v):
+        if v is None or isinstance(v, bool) or isinstance(v, (dict, list)):
+            return None
+        text = value_text(v)
+        return float(text) if number.fullmatch(text) else None
+
+    best, groups = None, {}
+    for r in envelope_rows(spark, odd, "order_msgs"):
+        doc = json_object(r["record_value"])
+        if doc is None or not isinstance(doc.get("log_ts"), str) or not pattern.fullmatch(doc["log_ts"]):
+            continue
+        try:
+            log_ts = dt.datetime.strptime(doc["log_ts"], "%Y-%m-%d %H:%M:%S.%f")
+        except ValueError:
+            continue
+        start = log_ts.replace(minute=0, second=0, microsecond=0)
+        late = best is not None and start + dt.timedelta(hours=1) <= best - dt.timedelta(seconds=5)
+        best = log_ts if best is None else max(best, log_ts)
+        if late:
+            continue
+        user = None if doc.get("user_id") is None else value_text(doc.get("user_id"))
+        g = groups.setdefault((start, user), [0, [], []])
+        g[0] += 1
+        g[1].append(as_number(doc.get("order_amount")))
+        g[2].append(as_number(doc.get("order_total_amount")))
+
+    def total(values):
+        vs = [v for v in values if v is not None]
+        return round(sum(vs), 6) if vs else None
+
+    expected = {k: (n, total(a), total(t)) for k, (n, a, t) in groups.items()}
+    got = {(r["window_start"], r["user_id"]): (r["orders"], None if r["amount"] is None else round(r["amount"], 6),
+                                               None if r["total_amount"] is None else round(r["total_amount"], 6))
+           for r in orders.order_totals_per_user_hourly(spark, odd).collect()}
+    assert got == expected
