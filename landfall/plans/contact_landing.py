@@ -16,7 +16,7 @@ from landfall.functions.time import CHINA_ZONE, local_text_of, utc_hour
 from landfall.operators.landing import LandingRule, land_all, rules_from
 from landfall.session import prepare, scratch_path
 from landfall.sinks.files import read_routed_text, write_routed_text
-from landfall.sources.config import one_rule, routing_rules, split_column_list, with_camel_case_columns
+from landfall.sources.config import one_rule, routing_rules, with_camel_case_columns
 from landfall.sources.tables import read_messages
 
 CONTACT_TOPIC = "contact_info"
@@ -171,12 +171,6 @@ def routing_rule_lookup(spark: SparkSession, root: str, rule_id: int = FLAGSHIP_
     return with_camel_case_columns(one_rule(routing_rules(spark, root), rule_id))
 
 
-__all__ = [
-    "contact_rules", "landed_contacts", "land_contacts_to", "land_contact_json", "land_contact_all_rules",
-    "contact_rejects", "reject_counts_by_hour", "landing_volume_by_day", "late_contact_partitions",
-    "routing_column_coverage", "routing_rule_lookup", "split_column_list",
-]
-
 
 # Reference SQL of landing rule 1 with lowerCamel column names.
 ROUTING_RULE_LOOKUP_SQL = """
