@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json as J
@@ -152,3 +152,38 @@ SELECT version, stream_id, CAST(i + 1 AS INTEGER) AS position,
 FROM items
 WHERE json_extract_string(cols, '$[' || i || '].colName') IS NOT NULL
 """
+
+
+REFRESH_SECONDS = 60
+
+
+def mux_registry_refresh_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry version: records arriving within the refresh interval after it was loaded
+    (a cache refreshed every 60 s may still land them with the previous version), and how many
+    of those belong to a stream whose column list differs from the previous version."""
+    registry = read_registry(spark, root)
+    records = mux_records(spark, root).where(F.col("stream_id").isNotNull()).select("record_ts", "stream_id")
+    last_loaded = registry.agg(F.max("loaded_at")).first()[0]
+    versioned = attach_version(records, "record_ts", registry, last_loaded)
+    loaded = registry.select(F.col("version").alias("registry_version"), "loaded_at")
+    streams = registry_streams(registry).select("version", "stream_id", "columns")
+    previous = registry.select(F.col("version").alias("registry_version"),
+                               F.lag("version").over(Window.orderBy("loaded_at", "version")).alias("prev_version"))
+    recent = (versioned.join(F.broadcast(loaded), "registry_version")
+              .where(F.col("record_ts") < F.col("loaded_at") + F.expr(f"INTERVAL {REFRESH_SECONDS} SECONDS"))
+              .join(F.broadcast(previous), "registry_version"))
+    now_cols = streams.select(F.col("version").alias("registry_version"), "stream_id", F.col("columns").alias("_now"))
+    before_cols = streams.select(F.col("version").alias("prev_version"), "stream_id", F.col("columns").alias("_before"))
+    compared = (recent.join(F.broadcast(now_cols), ["registry_version", "stream_id"], "left")
+                .join(F.broadcast(before_cols), ["prev_version", "stream_id"], "left"))
+    changed = ~F.coalesce(F.col("_now") == F.col("_before"), F.col("_now").isNull() & F.col("_before").isNull())
+    counts = compared.groupBy("registry_version").agg(
+        F.count("*").alias("records_in_window"),
+        F.count(F.when(changed, 1)).alias("records_landing_differently"),
+    )
+    versions = previous.join(loaded, "registry_version")
+    return versions.join(counts, "registry_version", "left").select(
+        "registry_version", "prev_version", "loaded_at",
+        F.coalesce("records_in_window", F.lit(0)).alias("records_in_window"),
+        F.coalesce("records_landing_differently", F.lit(0)).alias("records_landing_differently"),
+    )
