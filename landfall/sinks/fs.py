@@ -122,3 +122,19 @@ def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
     """Delete a path this library created in the same run."""
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, recursive))
+
+
+# Metadata calls (renames, markers, folders) are independent and dominated by
+# storage round trips, so they are issued from a few threads at once.
+METADATA_THREADS = 16
+
+
+def run_parallel(calls) -> list:
+    """Run independent zero-argument metadata calls concurrently; returns their results in order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    calls = list(calls)
+    if len(calls) <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(METADATA_THREADS, len(calls))) as pool:
+        return list(pool.map(lambda c: c(), calls))
