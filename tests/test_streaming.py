@@ -40,7 +40,10 @@ def test_contact_landing_stream_survives_stop(spark, smallest, tmp):
         time.sleep(0.05)
     query.stop()
     again = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk=*")
-    start_contact_landing(again, rules, out, ckpt).awaitTermination()
+    resumed = start_contact_landing(again, rules, out, ckpt)
+    resumed.awaitTermination()
+    observed = [p["observedMetrics"]["landing"] for p in resumed.recentProgress if p.get("observedMetrics")]
+    assert observed and all(m["rejected"] >= 0 for m in observed)
     got = Counter(tuple(r) for r in read_routed_text(spark, out).collect())
     expected = Counter(tuple(r) for r in contact_landing.land_contact_json(spark, smallest).collect())
     assert got == expected
