@@ -3,15 +3,17 @@
 The registry is cached on the driver and reloaded once the cached copy is
 older than its time-to-live (60 s by default). Each micro-batch lands its
 records with the registry in force when the batch runs, writes named files
-for the batch, and records which registry version it used.
+for the batch, and records which registry version it used with its landed
+and rejected counts.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,10 +86,16 @@ def start_multiplexed_landing(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         version, streams = registry.current()
-        lines = land_with_registry(batch, streams, zone).where(F.col("reject_reason").isNull())
+        observed = Observation(f"mux_batch_{batch_id}")
+        landed = land_with_registry(batch, streams, zone).observe(
+            observed, F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("landed"),
+            F.count(F.col("reject_reason")).alias("rejected"))
+        lines = landed.where(F.col("reject_reason").isNull())
         write_named_parts(spark, lines, output, batch_id, partition_cols=("target", "dt"), prefix=prefix, suffix=suffix,
                           rebalance=False)
-        fs.touch(spark, f"{output}/_registry_versions/batch={batch_id}", str(version))
+        counts = observed.get
+        fs.touch(spark, f"{output}/_registry_versions/batch={batch_id}",
+                 json.dumps({"registry_version": version, **{k: int(v) for k, v in counts.items()}}))
 
     return (unique.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

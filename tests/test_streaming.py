@@ -1,5 +1,6 @@
 """Streaming jobs: equal to their batch forms, and correct across stops and failures."""
 
+import json
 import os
 import time
 from collections import Counter
@@ -104,7 +105,15 @@ def test_multiplexed_stream_lands_registered_streams(spark, smallest, tmp):
     landed = read_routed_text(spark, out, ("target", "dt"))
     assert landed.count() > 0
     assert landed.where(F.col("line").contains("\n")).count() == 0
-    assert os.listdir(os.path.join(out, "_registry_versions"))
+    markers = [n for n in os.listdir(os.path.join(out, "_registry_versions")) if not n.startswith(".")]
+    assert markers
+    totals = {"landed": 0, "rejected": 0}
+    for name in markers:
+        with open(os.path.join(out, "_registry_versions", name)) as f:
+            marker = json.loads(f.read())
+        totals["landed"] += marker.get("landed", 0)
+        totals["rejected"] += marker.get("rejected", 0)
+    assert totals["landed"] == landed.count() and totals["rejected"] > 0
 
 
 def test_daily_vehicle_files_stream_equals_batch(spark, smallest, tmp):
