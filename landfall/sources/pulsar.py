@@ -127,3 +127,31 @@ def read_pulsar(spark, topic: str, start: str = "earliest", options: dict | None
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+class FolderClient:
+    """A client that appends sent messages as JSON lines to files in the ``folder`` option.
+
+    It stands in for a Pulsar service where none is reachable; each writer
+    task writes its own file.
+    """
+
+    def __init__(self, options: dict) -> None:
+        self.folder = options["folder"]
+
+    def sender(self, topic: str, partition_id: int, batch_id: int):
+        import os
+
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, f"{topic}-{batch_id}-{partition_id}.jsonl")
+        handle = open(path, "w", encoding="utf-8")
+
+        def send(key, payload: bytes) -> None:
+            handle.write(json.dumps({"key": key, "payload": payload.decode("utf-8")}, ensure_ascii=False) + "\n")
+
+        send.close = handle.close
+        return send
+
+
+def folder_client(options: dict) -> FolderClient:
+    return FolderClient(options)

@@ -26,3 +26,21 @@ def test_pulsar_stream_reads_every_partition_once(spark, tmp):
     (again.writeStream.format("parquet").option("checkpointLocation", os.path.join(tmp, "ckpt"))
      .trigger(availableNow=True).start(out)).awaitTermination()
     assert spark.read.parquet(out).count() == 3
+
+
+def test_pulsar_sink_publishes_window_counts(spark, tmp):
+    from landfall.sinks.pulsar import start_pulsar_publisher
+
+    folder = os.path.join(tmp, "in")
+    # Word counts made up for the test.
+    spark.createDataFrame([("w1|a", '{"word":"a","count":2}'), ("w1|b", '{"word":"b","count":1}')],
+                          "key string, value string").write.parquet(folder)
+    stream = spark.readStream.schema("key string, value string").parquet(folder)
+    sent = os.path.join(tmp, "sent")
+    start_pulsar_publisher(stream, "window_counts", os.path.join(tmp, "ckpt"),
+                           {"client": "landfall.sources.pulsar:folder_client", "folder": sent}).awaitTermination()
+    lines = []
+    for name in os.listdir(sent):
+        with open(os.path.join(sent, name), encoding="utf-8") as f:
+            lines += [json.loads(line) for line in f]
+    assert sorted((m["key"], json.loads(m["payload"])["count"]) for m in lines) == [("w1|a", 2), ("w1|b", 1)]
