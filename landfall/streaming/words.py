@@ -56,3 +56,33 @@ def kafka_publisher(servers: str, topic: str, options: dict[str, str] | None = N
         write_kafka(frame, servers, topic, options)
 
     return publish
+
+
+def start_window_count_publisher(
+    lines: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    time_col: str = "arrival_ts",
+    size: str = "5 seconds",
+    slide: str = "1 second",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish sliding word counts over the processing clock ``time_col`` as JSON messages.
+
+    Lines are split at each white-space character. In update mode each
+    micro-batch publishes the windows it changed, keyed by window start and
+    word, so the last message per key holds the window's count; windows older
+    than the clock are closed by a zero-delay watermark.
+    """
+    from landfall.operators.words import explode_whitespace_tokens, sliding_counts
+    from landfall.plans.words import window_count_payloads
+
+    unique = lines.withWatermark(time_col, "0 seconds").dropDuplicates(["partition_id", "record_offset", time_col])
+    tokens = explode_whitespace_tokens(unique.select("line", time_col))
+    counts = sliding_counts(tokens, time_col, size, slide)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        publish(window_count_payloads(batch).select("key", "value"), batch_id)
+
+    return (counts.writeStream.outputMode("update").foreachBatch(emit)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

@@ -140,3 +140,22 @@ def test_daily_vehicle_files_stream_equals_batch(spark, smallest, tmp):
     names = [n for folder, _, files in os.walk(out) if "/_" not in folder[len(out):]
              for n in files if not n.startswith((".", "_"))]
     assert names and all(n.startswith("data-") and n.endswith(".txt") for n in names)
+
+
+def test_window_count_stream_equals_batch(spark, smallest, tmp):
+    from landfall.streaming.words import start_window_count_publisher
+
+    source = os.path.join(tmp, "lines")
+    schema = chunked(spark, f"{smallest}/text_lines.parquet", source, F.col("arrival_ts"), chunks=3)
+    topic = os.path.join(tmp, "topic")
+
+    def publish(frame, batch_id):
+        frame.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(topic)
+
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{source}/chunk=*")
+    start_window_count_publisher(stream, publish, os.path.join(tmp, "ckpt")).awaitTermination()
+    last = spark.read.parquet(topic).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    got = {r["key"]: json.loads(r["value"])["count"] for r in last.collect()}
+    batch = words.window_count_payloads(words.sliding_word_counts(spark, smallest)).collect()
+    expected = {r["key"]: json.loads(r["value"])["count"] for r in batch}
+    assert got == expected
