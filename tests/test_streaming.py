@@ -159,3 +159,26 @@ def test_window_count_stream_equals_batch(spark, smallest, tmp):
     batch = words.window_count_payloads(words.sliding_word_counts(spark, smallest)).collect()
     expected = {r["key"]: json.loads(r["value"])["count"] for r in batch}
     assert got == expected
+
+
+def test_sensor_table_stream_equals_batch(spark, smallest, tmp):
+    import uuid
+
+    from landfall.operators.delimited import sensor_reading
+    from landfall.plans import readings
+    from landfall.sinks.warehouse import create_table
+    from landfall.streaming.tables import start_table_append
+
+    schema = spark.read.parquet(f"{smallest}/reading_lines.parquet").schema
+    source = os.path.join(tmp, "src")
+    spark.read.parquet(f"{smallest}/reading_lines.parquet").write.parquet(source)
+    table = f"sensor_stream_{uuid.uuid4().hex[:8]}"
+    create_table(spark, table, readings.SENSOR_COLUMNS, location=os.path.join(tmp, table))
+    stream = spark.readStream.schema(schema).parquet(source).where(F.col("topic") == "water_sensor_txt")
+    unique = stream.withWatermark("record_ts", "2 days").dropDuplicates(["topic", "partition_id", "record_offset", "record_ts"])
+    parsed = unique.select(*sensor_reading(F.col("line"), " ")).where(F.col("reject_reason").isNull())
+    for _ in range(2):
+        start_table_append(parsed.select("id", "ts", "vc"), table, os.path.join(tmp, "ckpt")).awaitTermination()
+    got = Counter(tuple(r) for r in spark.table(table).collect())
+    expected = Counter(tuple(r) for r in readings.load_sensor_table(spark, smallest).collect())
+    assert got == expected
