@@ -44,3 +44,24 @@ def test_pulsar_sink_publishes_window_counts(spark, tmp):
         with open(os.path.join(sent, name), encoding="utf-8") as f:
             lines += [json.loads(line) for line in f]
     assert sorted((m["key"], json.loads(m["payload"])["count"]) for m in lines) == [("w1|a", 2), ("w1|b", 1)]
+
+
+def test_activity_landing_from_pulsar(spark, tmp):
+    from landfall.operators.landing import LandingRule
+    from landfall.sinks.files import read_routed_text
+    from landfall.streaming.landing import start_activity_landing
+
+    # Activity messages made up for the test; one is not JSON, one repeats a message id.
+    messages = {"p0": [["1:0:0:-1", 1741000000000, '{"id":7,"activity_name":"満減 sale","event_time":"1741000000123"}'],
+                       ["1:1:0:-1", 1741000001000, "not json"],
+                       ["1:0:0:-1", 1741000000000, '{"id":7,"activity_name":"満減 sale","event_time":"1741000000123"}']]}
+    opts = {"client": "landfall.sources.pulsar:memory_client", "messages": json.dumps(messages)}
+    rules = [LandingRule(3, "dim_activity", ("id", "activity_name", "event_time")),
+             LandingRule(6, "dim_activity_meta", ("id", "publishTime", "messageId"))]
+    out = os.path.join(tmp, "out")
+    start_activity_landing(read_pulsar(spark, "promo", options=opts), rules, out, os.path.join(tmp, "ckpt")).awaitTermination()
+    got = sorted(tuple(r) for r in read_routed_text(spark, out).collect())
+    assert got == [
+        ("dim_activity", "20250303", "7^満減 sale^1741000000123^1:0:0:-1^1741000000000"),
+        ("dim_activity_meta", "", "7^1741000000000^1:0:0:-1^null^null"),
+    ]
