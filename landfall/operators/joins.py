@@ -1,0 +1,22 @@
+"""Broadcasting small join sides only after checking their size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold. Configuration tables, registry histories and
+# per-partition offsets stay far below it; beyond it the join shuffles instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The count reads at most ``max_rows + 1`` rows, so checking a side that
+    turns out large costs little; such a side is then joined with a shuffle
+    (and adaptive execution may still broadcast it if its real size allows).
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small

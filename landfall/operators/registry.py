@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import bounded_broadcast
+
 REGISTRY_SCHEMA = "struct<tableMap: map<string, struct<colums: array<struct<colName: string>>>>>"
 # Version lookups are joined on the day of the record time, so each record
 # meets only the versions in force on its day.
@@ -93,6 +95,7 @@ def attach_version(records: DataFrame, ts_col: str, registry: DataFrame, last_lo
     )
     keyed = records.withColumn("_day", F.least(_lookup_day(F.col(ts_col)), last_day))
     ts = F.col(ts_col)
+    spans = bounded_broadcast(spans)
     cond = (
         (keyed["_day"] == spans["_day"])
         & (ts >= spans["valid_from"])
@@ -100,5 +103,5 @@ def attach_version(records: DataFrame, ts_col: str, registry: DataFrame, last_lo
     )
     # Spans hold one row per version and day of the registry's history, a size
     # bounded by that history, so they are broadcast and records never shuffle by day.
-    joined = keyed.join(F.broadcast(spans), cond, "left")
+    joined = keyed.join(spans, cond, "left")
     return joined.select(*[keyed[c] for c in records.columns], spans["version"].alias("registry_version"))

@@ -59,6 +59,7 @@ def land_with_registry(records: DataFrame, streams: DataFrame, zone: str = CHINA
     parsed = parsed.where(F.col("obj").isNotNull()).select(
         "record_ts", J.field_text(F.col("obj"), STREAM_KEY).alias("stream_id"), J.object_map(F.col("obj")).alias("payload")
     )
+    # ``streams`` was built on the driver from one collected registry version, so its size is known.
     joined = parsed.join(F.broadcast(streams.withColumn("registered", F.lit(True))), "stream_id", "left")
     payload = F.col("payload")
     target = J.variant_text(payload[TARGET_KEY])
