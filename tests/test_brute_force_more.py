@@ -161,3 +161,24 @@ def test_approximate_results_within_bounds(spark, odd):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values)
+
+
+def test_time_unit_audit(spark, odd):
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for r in unique(rows_of(spark, odd, "contact_msgs")):
+        doc = as_object(r["record_value"])
+        if doc is None:
+            continue
+        day = (r["record_ts"] + dt.timedelta(hours=8)).date()
+        t = integer(doc.get("event_time"), 64)
+        e = expected[day]
+        e[0] += 1
+        if t is None or t < 0:
+            e[3] += 1
+        elif t >= 100_000_000_000:
+            e[1] += 1
+        else:
+            e[2] += 1
+    got = {r["day"]: [r["records"], r["millis"], r["seconds"], r["missing_or_bad"]]
+           for r in contact_topic.contact_time_unit_audit(spark, odd).collect()}
+    assert got == dict(expected)
