@@ -105,3 +105,17 @@ def attach_version(records: DataFrame, ts_col: str, registry: DataFrame, last_lo
     # bounded by that history, so they are broadcast and records never shuffle by day.
     joined = keyed.join(spans, cond, "left")
     return joined.select(*[keyed[c] for c in records.columns], spans["version"].alias("registry_version"))
+
+
+def read_registry_documents(spark, path: str) -> DataFrame:
+    """Registry versions published as JSON files, one document per file named ``<version>.json``.
+
+    A file's modification time is taken as the version's ``loaded_at``; the
+    rows have the shape of a registry table (``version, loaded_at, config``).
+    """
+    docs = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("config"), F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+    )
+    version = F.regexp_extract(F.col("_name"), r"^([0-9]+)\.json\z", 1)
+    return docs.where(version != "").select(version.cast("bigint").alias("version"), "loaded_at", "config")
