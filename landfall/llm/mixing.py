@@ -64,12 +64,9 @@ class Domains:
     weights: list[list[float]]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, names: list[str], max_labelled: int = MAX_LABELLED) -> Domains:
-        """Count the words of up to ``max_labelled`` rows of ``labelled`` (``text``, ``domain``) chosen by a hash."""
-        rows = (
-            labelled.select("text", "domain").filter(F.col("domain").isin(names))
-            .orderBy(F.xxhash64("text"), "domain").limit(max_labelled).checkpoint()
-        )
+    def fit(cls, labelled: DataFrame, names: list[str]) -> Domains:
+        """Count the words of the rows of ``labelled`` (``text``, ``domain``) whose domain is named."""
+        rows = labelled.select("text", "domain").filter(F.col("domain").isin(names)).checkpoint()
         sizes = {r["domain"]: r["n"] for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
         priors = [math.log((sizes.get(name, 0) + 1) / (sum(sizes.values()) + len(names))) for name in names]
         counts = rows.select("domain", F.explode(word_buckets(F.col("text"))).alias("bucket")).groupBy("bucket").agg(
@@ -136,32 +133,36 @@ def rates(posteriors: Column, pace: float, history: list[list[float]]) -> Column
     return F.aggregate(steps, F.lit(1.0), lambda r, e: _step(r, posteriors, [F.get(e, F.lit(k)) for k in range(size)], pace))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], with_text: bool = True) -> DataFrame:
     """All documents with ``n_tokens``, ``posteriors``, ``rate`` and ``copies``; columns of those names are replaced.
 
     ``labelled`` has ``text`` and ``domain``; ``targets`` maps domains to shares
     of the mixed tokens and is scaled to sum to one. The mixed corpus has as many
     expected tokens as ``docs``. ``rate`` says how often a document is read;
     ``copies`` is a whole number with that mean, drawn from a hash of the id. A
-    null text has no tokens and the rate of an average document.
+    null text has no tokens and the rate of an average document. The text is read
+    and classified a second time if the result shall hold it.
     """
     names = sorted(targets)
     domains = Domains.fit(labelled, names)
-    weighted = classified(docs.select("text"), domains).select("n_tokens", "posteriors").checkpoint()
+    every = classified(docs, domains)
+    weighted = every.drop("text").checkpoint()
     pace, history = fit_rates(weighted, [targets[n] / sum(targets.values()) for n in names])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    return classified(docs, domains).withColumn("rate", rates(F.col("posteriors"), pace, history)).withColumn(
+    return (every if with_text else weighted).withColumn("rate", rates(F.col("posteriors"), pace, history)).withColumn(
         "copies", F.floor(F.col("rate") + draw).cast("int")
     )
 
 
-def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of documents that reviewers labelled, with their language as the domain."""
-    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+def language_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """Texts of up to ``max_labelled`` documents that reviewers labelled, chosen by a hash of the id, with their language as the domain."""
+    chosen = labels.select(F.col("doc_id").alias("labelled_id")).distinct().orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
+    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"), "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rate at which each document is read for the corpus to meet the language targets."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labelled = language_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return mix(docs, labelled, LANGUAGE_TARGETS).select("doc_id", "source", "lang", "n_tokens", "posteriors", "rate", "copies")
+    mixed = mix(docs, labelled, LANGUAGE_TARGETS, with_text=False)
+    return mixed.select("doc_id", "source", "lang", "n_tokens", "posteriors", "rate", "copies")
