@@ -120,12 +120,15 @@ def land_all(
     overrides: Mapping[str, Column] | None = None,
     trailer: Sequence[Column] = (),
     zone: str = CHINA_ZONE,
+    distinct_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply every rule to every record with one JSON parse per record.
 
     Returns ``keep`` columns plus ``table_name``, ``dt``, ``line`` and
     ``reject_reason`` (null for a landed line), one row per record and rule.
     ``overrides`` and ``trailer`` may refer to ``records`` columns.
+    ``distinct_by`` names the ``keep`` columns that tell source records apart:
+    of redelivered copies one is landed, once for each rule.
 
     The work is staged as projections so whole-stage code generation covers
     it: the message is parsed once, each listed key is read once into its
@@ -158,6 +161,8 @@ def land_all(
         *[c for rule, landed, i in outputs for c in (
             landed.dt.alias(f"_dt{i}"), landed.line.alias(f"_line{i}"), landed.reason.alias(f"_why{i}"))],
     )
+    if distinct_by:
+        built = built.dropDuplicates(list(distinct_by))
     per_rule = [
         F.struct(
             F.lit(rule.sink_table).alias("table_name"),

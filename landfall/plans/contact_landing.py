@@ -47,14 +47,14 @@ def landed_contacts(
     """
     prepare(spark)
     messages = read_messages(spark, root, "contact_msgs", ("partition_id", "record_offset", "record_value", *extra))
-    landed = land_all(
+    return land_all(
         messages,
         rules,
         keep=("partition_id", "record_offset", *extra),
         overrides={"offset": F.col("record_offset").cast("string")},
         zone=zone,
+        distinct_by=("partition_id", "record_offset"),
     )
-    return landed.dropDuplicates(["partition_id", "record_offset", "table_name"])
 
 
 def land_contacts_to(

@@ -118,6 +118,31 @@ def rename(spark: SparkSession, src: str, dst: str, make_parent: bool = True) ->
     return bool(fs.rename(s, d))
 
 
+def place(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a staged file to a name that belongs to it alone; a replay that finds it there leaves it."""
+    if not exists(spark, dst) and not rename(spark, src, dst, make_parent=False):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file so that a stop at any point leaves the old or the new contents for ``read_replaced``."""
+    fresh = f"{path}.new"
+    touch(spark, fresh, text)
+    delete(spark, path)
+    if not rename(spark, fresh, path, make_parent=False):
+        raise OSError(f"could not move {fresh} to {path}")
+
+
+def read_replaced(spark: SparkSession, path: str) -> str | None:
+    """Contents of a file written by ``replace_text``, or None when there is none."""
+    text = read_text(spark, path)
+    if text is None:
+        text = read_text(spark, f"{path}.new")
+    if text == "":
+        raise OSError(f"{path} is empty")
+    return text
+
+
 def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
     """Delete a path this library created in the same run."""
     fs, p = _fs(spark, path)

@@ -22,7 +22,7 @@ from landfall.functions.time import CHINA_ZONE, local_text_of
 from landfall.operators.multiplexed import STREAM_KEY, TARGET_KEY, reject_reason, residual_line
 from landfall.operators.registry import registry_streams
 from landfall.sinks import fs
-from landfall.sinks.files import write_named_parts
+from landfall.sinks.files import batch_is_written, write_named_parts
 
 
 class RegistryCache:
@@ -88,13 +88,15 @@ def start_multiplexed_landing(
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         version, streams = registry.current()
         observed = Observation(f"mux_batch_{batch_id}")
-        landed = land_with_registry(batch, streams, zone).observe(
-            observed, F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("landed"),
-            F.count(F.col("reject_reason")).alias("rejected"))
+        counted = [F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("landed"), F.count("reject_reason").alias("rejected")]
+        every = land_with_registry(batch, streams, zone)
+        landed = every.observe(observed, *counted)
+        replayed = batch_is_written(spark, output, batch_id)
         lines = landed.where(F.col("reject_reason").isNull())
         write_named_parts(spark, lines, output, batch_id, partition_cols=("target", "dt"), prefix=prefix, suffix=suffix,
                           rebalance=False)
-        counts = observed.get
+        # A replayed batch is not written again, so nothing is observed and its records are counted on their own.
+        counts = every.agg(*counted).first().asDict() if replayed else observed.get
         fs.touch(spark, f"{output}/_registry_versions/batch={batch_id}",
                  json.dumps({"registry_version": version, **{k: int(v) for k, v in counts.items()}}))
 

@@ -141,3 +141,11 @@ def test_routing_rule_lookup_fails_without_rule(spark, smallest):
 
 def test_scratch_paths_are_fresh(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_rules_that_share_a_table_each_land_their_lines(spark, smallest):
+    from landfall.plans.contact_landing import contact_rules, landed_contacts
+
+    rule = contact_rules(spark, smallest)[0]
+    once = landed_contacts(spark, smallest, [rule]).count()
+    assert landed_contacts(spark, smallest, [rule, rule]).count() == 2 * once

@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from landfall.sinks import fs
 from landfall.sinks.files import read_lines_exact, write_named_parts
 from landfall.sinks.merge import DELETED, KeyedTable, latest_by
 from landfall.sinks.warehouse import create_table
@@ -93,3 +94,40 @@ def test_contact_profile_equals_direct_aggregate(spark, odd):
     merged = sorted(tuple(r) for r in contact_topic.contact_latest_profile(spark, odd).collect())
     direct = sorted(tuple(r) for r in contact_topic.contact_latest_state(spark, odd).collect())
     assert merged == direct and merged
+
+
+def test_named_parts_lose_no_line_after_a_stop_between_renames(spark, tmp, monkeypatch):
+    lines = spark.createDataFrame([(f"line {i}", "d") for i in range(6)], "line string, dt string").repartition(3)
+    place, moved = fs.place, []
+
+    def stop_after_two(session, source, target):
+        if len(moved) == 2:
+            raise RuntimeError("stopped")
+        moved.append(target)
+        place(session, source, target)
+
+    monkeypatch.setattr(fs, "run_parallel", lambda calls: [c() for c in calls])
+    monkeypatch.setattr(fs, "place", stop_after_two)
+    with pytest.raises(RuntimeError):
+        write_named_parts(spark, lines, f"{tmp}/out", 3, max_records_per_file=1)
+    monkeypatch.setattr(fs, "place", place)
+    write_named_parts(spark, lines, f"{tmp}/out", 3, max_records_per_file=1)
+    assert sorted(r["line"] for r in read_lines_exact(spark, f"{tmp}/out/dt=d", ()).select("line").collect()) == [f"line {i}" for i in range(6)]
+
+
+def test_a_failed_move_is_an_error(spark, tmp):
+    with pytest.raises(Exception):
+        fs.place(spark, f"{tmp}/missing", f"{tmp}/target")
+
+
+def test_state_file_survives_a_stop_while_it_is_replaced(spark, tmp):
+    path = f"{tmp}/state.json"
+    fs.replace_text(spark, path, "old")
+    fs.touch(spark, f"{path}.new", "half")
+    assert fs.read_replaced(spark, path) == "old"
+    fs.replace_text(spark, path, "new")
+    fs.rename(spark, path, f"{path}.new")
+    assert fs.read_replaced(spark, path) == "new"
+    fs.touch(spark, path)
+    with pytest.raises(OSError):
+        fs.read_replaced(spark, path)
