@@ -46,8 +46,15 @@ class FmIndex:
         return self.first[symbols] + low - start, self.first[symbols] + high - start
 
     def windows(self, text: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the ``size`` symbols from each start of a text; symbols are those of the index."""
+        """Rows of the ``size`` symbols from each start of a text; symbols are those of the index.
+
+        The search goes from the last symbol to the first, and ends early where a
+        pattern's end stands at one place only: then there is one row, whatever comes before.
+        """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.n + 1)
+        open_ones = np.arange(len(starts))
         for back in range(size - 1, -1, -1):
-            low, high = self.extend(text[starts + back], low, high)
+            found = self.extend(text[starts[open_ones] + back], low[open_ones], high[open_ones])
+            low[open_ones], high[open_ones] = found
+            open_ones = open_ones[found[1] - found[0] > 1]
         return low, high

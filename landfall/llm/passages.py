@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from landfall.llm.arrow_text import slices, span_hashes
 from landfall.session import scratch_path
 
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 #: Text of one index, unless a single anchor has more.
 INDEX_BYTES = 3 << 20
 SLICE_BYTES = 2 << 20
@@ -64,10 +64,10 @@ def _shared_anchors(docs: DataFrame, read: Reader, window: int, gram: int) -> np
     words = (
         docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
         .groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("set"))
-        .toPandas()
+        .select(F.col("word").cast("int"), "set").toArrow()
     )
     found = np.zeros(FILTER_BITS // 64, np.int64)
-    found[words["word"]] = words["set"]
+    found[words["word"].to_numpy()] = words["set"].to_numpy()
     return found
 
 
@@ -89,7 +89,7 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
             yield pa.RecordBatch.from_arrays(columns, ["id", "version", "place", "anchor", "passage"])
 
     path = scratch_path(docs.sparkSession, "passages")
-    docs.mapInArrow(cut, "id long, version long, place long, anchor long, passage binary").withColumn("key", F.unhex(F.md5("passage"))).write.parquet(path)
+    docs.mapInArrow(cut, "id long, version long, place long, anchor long, passage binary").withColumn("key", F.xxhash64("passage")).write.option("compression", "zstd").parquet(path)
     passages = docs.sparkSession.read.parquet(path)
 
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -97,7 +97,7 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
         number, first, last, least = index(table["passage"].to_pylist(), table["n"].to_numpy(), table["least"].to_numpy())
         spans = pa.StructArray.from_arrays([pa.array(first), pa.array(last), pa.array(least)], ["first", "last", "least"])
         bounds = np.searchsorted(number, np.arange(table.num_rows + 1)).astype(np.int32)
-        return pa.RecordBatch.from_arrays([table["key"].combine_chunks(), pa.ListArray.from_arrays(pa.array(bounds), spans)], ["key", "spans"])
+        return pa.RecordBatch.from_arrays([table["anchor"].combine_chunks(), table["key"].combine_chunks(), pa.ListArray.from_arrays(pa.array(bounds), spans)], ["anchor", "key", "spans"])
 
     def indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -112,14 +112,14 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
         if held:
             yield search(held)
 
-    contents = passages.groupBy("anchor", "passage", "key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    contents = passages.groupBy("anchor", "passage").agg(F.count("*").alias("n"), F.min("id").alias("least"))
     found = (
-        contents.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(indexes, "key binary, spans array<struct<first long, last long, least long>>").filter(F.size("spans") > 0)
+        contents.repartition("anchor").sortWithinPartitions("anchor").withColumn("key", F.xxhash64("passage"))
+        .mapInArrow(indexes, "anchor long, key long, spans array<struct<first long, last long, least long>>").filter(F.size("spans") > 0)
     )
     place = F.col("place")
     spans = (
-        passages.select("id", "version", "place", "key").join(found, "key")
+        passages.select("id", "version", "place", "anchor", "key").join(found, ["anchor", "key"])
         .select("id", "version", F.transform(
             F.filter("spans", lambda s: s["least"] < F.col("id")),
             lambda s: F.struct((s["first"] + place).alias("first"), (s["last"] + place).alias("last")),

@@ -47,10 +47,13 @@ def _earlier(window: int):
         ids = np.full(len(text) + 1, _LAST_ID)
         ids[place] = least[owner]
         ids = np.append(ids[fm.starts], _LAST_ID)
-        rows, which = np.unique(low, return_inverse=True)
-        bounds = np.empty((len(rows), 2), np.int64)
-        bounds[which, 0], bounds[which, 1] = low, high
-        earliest = np.minimum.reduceat(ids, bounds.ravel())[::2][which] if len(rows) else low
+        earliest = least[owner[begins]]
+        shared = np.flatnonzero(high - low > 1)
+        if len(shared):
+            rows, which = np.unique(low[shared], return_inverse=True)
+            bounds = np.empty((len(rows), 2), np.int64)
+            bounds[which, 0], bounds[which, 1] = low[shared], high[shared]
+            earliest[shared] = np.minimum.reduceat(ids, bounds.ravel())[::2][which]
         number, start = owner[begins], begins - first[owner[begins]]
         new = np.flatnonzero(np.append(True, (number[1:] != number[:-1]) | (earliest[1:] != earliest[:-1]))[:len(number)])
         return number[new], start[new], start[np.append(new[1:], len(start)) - 1] if len(new) else start, earliest[new]
