@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from landfall.llm.arrow_text import slices, span_hashes
 from landfall.session import scratch_path
@@ -72,7 +73,12 @@ def _shared_anchors(docs: DataFrame, read: Reader, window: int, gram: int) -> np
 
 
 def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, gram: int) -> DataFrame:
-    """``docs`` (``id``, ``version``, ``text``) with ``spans``: first and last starts of windows that repeat an earlier text."""
+    """``id``, ``packed`` and ``spans`` for each row of ``docs`` (``id``, ``version``, ``text``).
+
+    ``spans`` has the first and last starts of windows that repeat an earlier
+    text. ``packed`` is the compressed text, for ``unpacked``: whole texts are
+    most of what is shuffled.
+    """
     shared = _shared_anchors(docs, read, window, gram)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +133,36 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
         .filter(F.size("spans") > 0)
         .groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
-    return docs.join(spans, ["id", "version"], "left")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = ZstdCompressor(level=3)
+        for batch in slices(batches):
+            texts = [codec.compress(t.as_py() or b"") for t in batch.column("text").cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(texts, pa.binary())], ["id", "version", "packed"])
+
+    packed = docs.mapInArrow(pack, "id long, version long, packed binary")
+    return packed.join(spans, ["id", "version"], "left").select("id", "packed", "spans")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, pa.Scalar]]:
+    """The id, text and spans of each row of ``repeated_spans``."""
+    codec = ZstdDecompressor()
+    for batch in batches:
+        for id_, text, spans in zip(batch.column("id"), batch.column("packed"), batch.column("spans")):
+            yield id_.as_py(), codec.decompress(text.as_py()), spans
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows that end in a text, in batches of about ``limit`` bytes of text."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1])
+        if size >= limit:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
 def covered(spans: pa.Scalar, size: int, window: int) -> np.ndarray:

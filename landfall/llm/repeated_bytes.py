@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landfall.llm.arrow_text import slices, utf8
-from landfall.llm.passages import covered, repeated_spans
+from landfall.llm.arrow_text import utf8
+from landfall.llm.passages import covered, in_batches, repeated_spans, unpacked
 from landfall.llm.suffix_array import suffix_array
 
 WINDOW_BYTES = 200
@@ -62,19 +62,18 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, anchor: i
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = []
-            for text, spans in zip(batch.column("text").cast(pa.large_binary()), batch.column("spans")):
-                data = np.frombuffer(text.as_py() or b"", np.uint8)
-                gone = covered(spans, len(data), window)
-                found.append((len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) > 0).sum()), data[~gone].tobytes()))
-            sizes, removed, runs, kept = zip(*found)
-            columns = [batch.column("id"), *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    spans = repeated_spans(rows, _read, _elsewhere(window), window, anchor)
-    cleaned = spans.select("id", "text", "spans").mapInArrow(run, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for id_, text, spans in unpacked(batches):
+            data = np.frombuffer(text, np.uint8)
+            gone = covered(spans, len(data), window)
+            runs = (np.diff(gone.astype(np.int8), prepend=0) > 0).sum()
+            yield id_, len(data), int(gone.sum()), int(runs), data[~gone].tobytes()
+
+    cleaned = repeated_spans(rows, _read, _elsewhere(window), window, anchor).mapInArrow(
+        lambda batches: in_batches(clean(batches), schema), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    )
     return cleaned.select(F.nullif("id", F.lit(_LAST_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 

@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landfall.llm.arrow_text import slices, span_hashes, utf8, words
+from landfall.llm.arrow_text import span_hashes, utf8, words
 from landfall.llm.fm_index import FmIndex
-from landfall.llm.passages import covered, repeated_spans
+from landfall.llm.passages import covered, in_batches, repeated_spans, unpacked
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 4
 
 _LAST_ID = 2**63 - 1
 _IS_WORD = np.ones(256, bool)
@@ -71,20 +71,18 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            kept, sizes, removed = [], [], []
-            for text, spans in zip(batch.column("text").cast(pa.large_binary()), batch.column("spans")):
-                found = (text.as_py() or b"").split()
-                gone = covered(spans, len(found), window)
-                kept.append(b" ".join(w for w, g in zip(found, gone.tolist()) if not g) if gone.any() else b" ".join(found))
-                sizes.append(len(found))
-                removed.append(int(gone.sum()))
-            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "text"])
-
-    spans = repeated_spans(rows, _read, _earlier(window), window, anchor)
-    cleaned = spans.select("id", "text", "spans").mapInArrow(run, "id long, n_words long, n_removed long, text string")
+    schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for id_, text, spans in unpacked(batches):
+            found = text.split()
+            gone = covered(spans, len(found), window)
+            kept = [w for w, g in zip(found, gone.tolist()) if not g] if gone.any() else found
+            yield id_, len(found), int(gone.sum()), b" ".join(kept).decode()
+
+    cleaned = repeated_spans(rows, _read, _earlier(window), window, anchor).mapInArrow(
+        lambda batches: in_batches(clean(batches), schema), "id long, n_words long, n_removed long, text string"
+    )
     return cleaned.select(F.nullif("id", F.lit(_LAST_ID)).alias("doc_id"), "n_words", "n_removed", "text")
 
 
