@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # JSON white space is space, tab, CR and LF.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*$"
 # A whole string holding a decimal integer with an optional sign.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -31,9 +30,18 @@ def parse_object(text: Column) -> Column:
     empty, cut or malformed text and text with content before or after the
     object all give null.
     """
-    parsed = F.try_parse_json(text)
-    shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    return F.when(shaped, parsed)
+    return _whole_object(text, _parse_wrapped(text))
+
+
+def _parse_wrapped(text: Column) -> Column:
+    """The message inside an outer object. The parser stops after the first complete value; here,
+    content after the message is either malformed or hides the outer object's last key."""
+    return F.try_parse_json(F.concat(F.lit('{"message":'), text, F.lit(',"landfall.end":0}')))
+
+
+def _whole_object(text: Column, wrapped: Column) -> Column:
+    whole = F.try_variant_get(wrapped, '$["landfall.end"]', "int").isNotNull()
+    return F.when(text.rlike(_OBJECT_START) & whole, F.try_variant_get(wrapped, "$.message", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:
@@ -118,4 +126,6 @@ def with_parsed_object(df: DataFrame, text_col: str, name: str = "obj") -> DataF
     derived from the object cannot be pushed below a generator, so the
     optimizer never copies the parse into such a filter.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias(name)))))
+    parsed = df.select("*", F.inline(F.array(F.struct(_parse_wrapped(F.col(text_col)).alias("_wrapped")))))
+    found = _whole_object(F.col(text_col), F.col("_wrapped"))
+    return parsed.select(*df.columns, F.inline(F.array(F.struct(found.alias(name)))))

@@ -16,6 +16,13 @@ def sanitize(value: Column) -> Column:
     return F.translate(F.coalesce(value, F.lit("")), "|\r\n", ",")
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double in shortest decimal form without an exponent: ``12345678.5``, not ``1.23456785E7``."""
+    text = number.cast("string")
+    written_out = F.regexp_replace(F.format_string("%.340f", number), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), written_out).otherwise(text)
+
+
 def java_split(line: Column, separator_regex: str) -> Column:
     """Split like ``String.split``: leading and inner empty tokens are kept,
     trailing empty tokens dropped; an empty string gives one empty token."""

@@ -66,6 +66,22 @@ def local_text(epoch_ms: Column, zone: str, pattern: str) -> Column:
     return F.date_format(local_time(epoch_ms, zone), pattern)
 
 
+# The calendar repeats every 400 years.
+_CYCLE_YEARS, _CYCLE_MS = 400, 146_097 * 86_400_000
+
+
+def local_day_text(epoch_ms: Column, zone: str) -> Column:
+    """``yyyyMMdd`` in ``zone`` of any whole number of epoch milliseconds.
+
+    Times that a timestamp cannot hold, such as an epoch written in microseconds, are
+    moved by whole calendar cycles first; years past 9999 are written with more digits.
+    """
+    cycles = F.floor(epoch_ms / _CYCLE_MS)
+    moved = local_time(epoch_ms - cycles * _CYCLE_MS, zone)
+    far = F.concat(F.format_string("%04d", F.year(moved) + cycles * _CYCLE_YEARS), F.date_format(moved, "MMdd"))
+    return F.when(epoch_ms.between(0, _MAX_MS - 86_400_000), local_text(epoch_ms, zone, "yyyyMMdd")).otherwise(far)
+
+
 def local_text_of(ts: Column, zone: str, pattern: str) -> Column:
     """Format a TIMESTAMP in ``zone`` with a datetime pattern."""
     return F.date_format(local_time_of(ts, zone), pattern)
@@ -88,7 +104,9 @@ def utc_hour(ts: Column) -> Column:
 
 def epoch_micros_of_wall_time(ntz: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less time, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
+    # Built from the parts of the time: a difference of timestamps would go through the session's zone.
+    minutes = (F.unix_date(F.to_date(ntz)).cast("bigint") * 24 + F.hour(ntz)) * 60 + F.minute(ntz)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ntz) * 1_000_000).cast("bigint")
 
 
 def wall_time_from_micros(micros: Column) -> Column:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.json import parse_object
+from landfall.functions.json import integer_from_text, parse_object
 
-ROW_IMAGE = "struct<id: bigint, name: string>"
+# Tables differ in the type of their ids, so an id is read as text first.
+ROW_IMAGE = "struct<id: string, name: string>"
 ENVELOPE_SCHEMA = (
     f"before {ROW_IMAGE}, after {ROW_IMAGE}, "
     "source struct<version: string, connector: string, name: string, ts_ms: bigint, snapshot: string, "
@@ -45,8 +46,8 @@ def parse_changes(msgs: DataFrame, value_col: str = "record_value") -> DataFrame
     return parsed.select(
         *keep,
         part("op").alias("op"),
-        part("before", "id").alias("before_id"), part("before", "name").alias("before_name"),
-        part("after", "id").alias("after_id"), part("after", "name").alias("after_name"),
+        integer_from_text(part("before", "id")).alias("before_id"), part("before", "name").alias("before_name"),
+        integer_from_text(part("after", "id")).alias("after_id"), part("after", "name").alias("after_name"),
         part("source", "db").alias("db"), part("source", "table").alias("table_name"),
         part("source", "file").alias("binlog_file"), part("source", "pos").alias("binlog_pos"),
         part("source", "ts_ms").alias("source_ts_ms"), part("ts_ms").alias("ts_ms"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import json as J
 from landfall.functions.text import sanitize
-from landfall.functions.time import CHINA_ZONE, local_text, utc_wall_time
+from landfall.functions.time import CHINA_ZONE, local_day_text
 from landfall.sources.config import split_column_list
 
 LINE_SEPARATOR = "^"
@@ -98,9 +98,8 @@ def land(
     if time_key in rule.columns:
         raw = overrides.get(time_key, text(time_key))
         millis = J.integer_from_text(raw)
-        usable = utc_wall_time(millis).isNotNull()
-        dt = F.when(usable, local_text(millis, zone, "yyyyMMdd"))
-        time_reason = F.when(raw.isNull(), F.lit(NO_EVENT_TIME)).when(~usable, F.lit(BAD_EVENT_TIME))
+        dt = local_day_text(millis, zone)
+        time_reason = F.when(raw.isNull(), F.lit(NO_EVENT_TIME)).when(millis.isNull(), F.lit(BAD_EVENT_TIME))
     else:
         dt = F.lit("")
         time_reason = F.lit(None).cast("string")

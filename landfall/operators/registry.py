@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import bounded_broadcast
 
 REGISTRY_SCHEMA = "struct<tableMap: map<string, struct<colums: array<struct<colName: string>>>>>"
 # Version lookups are joined on the day of the record time, so each record
@@ -95,7 +94,6 @@ def attach_version(records: DataFrame, ts_col: str, registry: DataFrame, last_lo
     )
     keyed = records.withColumn("_day", F.least(_lookup_day(F.col(ts_col)), last_day))
     ts = F.col(ts_col)
-    spans = bounded_broadcast(spans)
     cond = (
         (keyed["_day"] == spans["_day"])
         & (ts >= spans["valid_from"])

@@ -5,15 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import json as J
 from landfall.operators.lateness import still_open, too_late_for_all, window_starts
 from landfall.operators.ordering import with_earlier_max
 from landfall.session import prepare, scratch_path
+from landfall.sinks import fs
 from landfall.sources.tables import distinct_records, read_message_stream, read_messages
 
 SIZE_MS, SLIDE_MS, LATENESS_MS = 30_000, 10_000, 2_000
 ARRIVAL_ORDER = ["record_ts", "partition_id", "record_offset"]
+RECORD_OUTCOME = "partition_id int, record_offset bigint, id string, ts bigint, windows array<bigint>, late boolean"
+NO_EARLIER_TS = -(1 << 63)
 
 
 def parse_keyed(msgs: DataFrame) -> DataFrame:
@@ -62,10 +66,8 @@ def late_keyed_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_unique_keyed_events(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """First stage: drop redelivered copies (by source position, bounded by a broker-time
-    watermark) and keep the parsed events in a Parquet folder, written exactly once."""
-    unique = stream.withWatermark("record_ts", "2 days").dropDuplicates(["partition_id", "record_offset", "record_ts"])
-    events = parse_keyed(unique).select("partition_id", "record_offset", "record_ts", "id", "ts")
+    """First stage: drop redelivered copies (by source position) and keep the parsed events in a Parquet folder, written exactly once."""
+    events = parse_keyed(distinct_records(stream)).select("partition_id", "record_offset", "record_ts", "id", "ts")
     return (events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start(path))
 
@@ -101,3 +103,46 @@ def keyed_window_update_stream(spark: SparkSession, root: str) -> DataFrame:
     events = spark.readStream.schema(spark.read.parquet(events_path).schema).parquet(events_path)
     start_keyed_window_updates(events, sink, scratch_path(spark, "keyed_window_updates_checkpoint")).awaitTermination()
     return spark.read.parquet(sink)
+
+
+def start_counted_or_late(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Sliding counts of a stream of keyed messages, with the records too late for every window as a side output.
+
+    Each micro-batch writes ``records`` below ``output`` (partitioned by ``late``, so
+    ``late=true`` is the side output) and its share of the ``window_counts``; a
+    window's count is the sum over batches. The greatest event time is carried from
+    batch to batch, so the source must deliver in arrival order. A replayed batch
+    replaces its own files.
+    """
+    spark = prepare(messages.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        carried = int(fs.read_replaced(spark, f"{output}/greatest_ts/batch-{batch_id - 1}")) if batch_id else NO_EARLIER_TS
+        typed = f"{output}/events/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(typed)
+        events = spark.read.schema(batch.schema).parquet(typed)
+        marked = with_earlier_max(events, "ts", ARRIVAL_ORDER, "_max").withColumn("_max", F.greatest("_max", F.lit(carried)))
+        earlier = F.when(F.col("_max") > NO_EARLIER_TS, F.col("_max"))
+        counted = F.filter(window_starts(F.col("ts"), SIZE_MS, SLIDE_MS), lambda s: still_open(s, SIZE_MS, LATENESS_MS, earlier))
+        records = f"{output}/records/batch_id={batch_id}"
+        (marked.withColumn("windows", counted).withColumn("late", F.size("windows") == 0)
+         .select("partition_id", "record_offset", "id", "ts", "windows", "late")
+         .write.mode("overwrite").partitionBy("late").parquet(records))
+        written = spark.read.schema(RECORD_OUTCOME).parquet(records)
+        (written.select("id", F.explode("windows").alias("window_start_ms")).groupBy("window_start_ms", "id").count()
+         .write.mode("overwrite").parquet(f"{output}/window_counts/batch_id={batch_id}"))
+        greatest = events.agg(F.max("ts")).first()[0]
+        fs.replace_text(spark, f"{output}/greatest_ts/batch-{batch_id}", str(max(carried, NO_EARLIER_TS if greatest is None else greatest)))
+
+    unique = distinct_records(messages.select("partition_id", "record_offset", "record_value", "record_ts"))
+    return (parse_keyed(unique).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def keyed_stream_counted_or_late(spark: SparkSession, root: str) -> DataFrame:
+    """For each keyed event of the replayed topic, in how many sliding windows it was counted, or that it was late."""
+    output = scratch_path(spark, "counted_or_late")
+    start_counted_or_late(read_message_stream(spark, root, "keyed_msgs"), output,
+                          scratch_path(spark, "counted_or_late_checkpoint")).awaitTermination()
+    records = spark.read.schema(RECORD_OUTCOME).parquet(f"{output}/records")
+    return records.select("partition_id", "record_offset", "id", "ts", F.size("windows").alias("counted_windows"), "late")

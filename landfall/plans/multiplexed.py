@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from landfall.functions import json as J
 from landfall.functions.text import utf8_length
 from landfall.functions.time import CHINA_ZONE, local_text_of, utc_day, utc_hour
-from landfall.operators.joins import bounded_broadcast
 from landfall.operators.multiplexed import CONTROL_KEYS, STREAM_KEY, TARGET_KEY, reject_reason, residual_keys, residual_line
 from landfall.operators.registry import attach_version, registry_columns as flatten_registry, registry_diff, registry_streams
 from landfall.session import prepare, scratch_path
@@ -51,7 +50,7 @@ def with_registry(spark: SparkSession, root: str, records: DataFrame) -> DataFra
     streams = registry_streams(registry).select(
         F.col("version").alias("registry_version"), "stream_id", "columns", F.lit(True).alias("registered")
     )
-    joined = versioned.join(bounded_broadcast(streams), ["registry_version", "stream_id"], "left")
+    joined = versioned.join(streams, ["registry_version", "stream_id"], "left")
     return joined.withColumn("registered", F.coalesce(F.col("registered"), F.lit(False)))
 
 
@@ -170,13 +169,13 @@ def mux_registry_refresh_lag(spark: SparkSession, root: str) -> DataFrame:
     streams = registry_streams(registry).select("version", "stream_id", "columns")
     previous = registry.select(F.col("version").alias("registry_version"),
                                F.lag("version").over(Window.orderBy("loaded_at", "version")).alias("prev_version"))
-    recent = (versioned.join(bounded_broadcast(loaded), "registry_version")
+    recent = (versioned.join(loaded, "registry_version")
               .where(F.col("record_ts") < F.col("loaded_at") + F.expr(f"INTERVAL {REFRESH_SECONDS} SECONDS"))
-              .join(bounded_broadcast(previous), "registry_version"))
+              .join(previous, "registry_version"))
     now_cols = streams.select(F.col("version").alias("registry_version"), "stream_id", F.col("columns").alias("_now"))
     before_cols = streams.select(F.col("version").alias("prev_version"), "stream_id", F.col("columns").alias("_before"))
-    compared = (recent.join(bounded_broadcast(now_cols), ["registry_version", "stream_id"], "left")
-                .join(bounded_broadcast(before_cols), ["prev_version", "stream_id"], "left"))
+    compared = (recent.join(now_cols, ["registry_version", "stream_id"], "left")
+                .join(before_cols, ["prev_version", "stream_id"], "left"))
     changed = ~F.coalesce(F.col("_now") == F.col("_before"), F.col("_now").isNull() & F.col("_before").isNull())
     counts = compared.groupBy("registry_version").agg(
         F.count("*").alias("records_in_window"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import json as J
 from landfall.functions.time import epoch_micros_of_wall_time, parse_wall_time_millis, wall_time_from_micros
@@ -48,10 +49,12 @@ def accepted_orders(spark: SparkSession, root: str) -> DataFrame:
     return parse_orders(distinct_records(msgs)).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def load_order_log(spark: SparkSession, root: str, table: str, location: str, checkpoint: str) -> PartitionCommitter:
-    """Stream orders into an hourly table by order time; an hour is published one minute
-    after the watermark (greatest log time minus 5 s) passes its start."""
-    prepare(spark)
+def start_order_load(messages: DataFrame, table: str, location: str, checkpoint: str,
+                     trigger: dict | None = None) -> tuple[StreamingQuery, PartitionCommitter]:
+    """Load a stream of order messages, stored or live, into an hourly table by order time. An hour is
+    published one minute after the watermark (greatest log time minus 5 s) passes its start. Landed
+    and rejected records of each batch appear in the query's progress as the metrics ``orders``."""
+    spark = prepare(messages.sparkSession)
     create_table(spark, table, ORDER_COLUMNS, partitions=("dt", "hr"), location=location)
     committer = PartitionCommitter(
         spark, table, ["dt", "hr"],
@@ -59,11 +62,14 @@ def load_order_log(spark: SparkSession, root: str, table: str, location: str, ch
                      partition_start=functools.partial(hour_start_ms, zone_offset_hours=0)),
         event_time_col="log_ts", columns=["user_id", "order_amount"],
     )
-    stream = read_message_stream(spark, root, "order_msgs").select("partition_id", "record_offset", "record_value", "record_ts")
-    unique = stream.withWatermark("record_ts", "2 days").dropDuplicates(["partition_id", "record_offset", "record_ts"])
-    rows = parse_orders(unique).where(F.col("reject_reason").isNull())
-    query = (rows.writeStream.foreachBatch(committer.write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    parsed = parse_orders(distinct_records(messages.select("partition_id", "record_offset", "record_value"))).observe(
+        "orders", F.count_if(F.isnull("reject_reason")).alias("landed"), F.count("reject_reason").alias("rejected"))
+    return committer.start(parsed.where(F.isnull("reject_reason")), checkpoint, trigger), committer
+
+
+def load_order_log(spark: SparkSession, root: str, table: str, location: str, checkpoint: str) -> PartitionCommitter:
+    """Load the whole stored order topic into an hourly table and publish every hour."""
+    query, committer = start_order_load(read_message_stream(spark, root, "order_msgs"), table, location, checkpoint)
     query.awaitTermination()
     committer.flush()
     return committer
@@ -76,12 +82,17 @@ def load_order_log_hourly(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
+def order_hour(log_ts: Column) -> Column:
+    """Start of the hour of a zone-less order time, whatever the session's zone."""
+    return wall_time_from_micros(F.floor(epoch_micros_of_wall_time(log_ts) / HOUR_US) * HOUR_US)
+
+
 def order_amount_quantiles_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Orders and approximate median and 90th percentile of the amount per order hour."""
     rows = accepted_orders(spark, root).where(F.col("order_amount").isNotNull())
     q = F.percentile_approx("order_amount", [0.5, 0.9], 10000)
-    out = rows.groupBy(F.date_trunc("hour", F.col("log_ts")).alias("hour")).agg(F.count("*").alias("orders"), q.alias("q"))
-    return out.select(F.col("hour").cast("timestamp_ntz").alias("hour"), "orders",
+    out = rows.groupBy(order_hour(F.col("log_ts")).alias("hour")).agg(F.count("*").alias("orders"), q.alias("q"))
+    return out.select("hour", "orders",
                       F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 

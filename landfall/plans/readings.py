@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.text import plain_decimal
 from landfall.functions.time import CHINA_ZONE, local_day, local_text_of
 from landfall.operators.delimited import (
     SCENARIO_FIELDS, named_id, scenario_event, sensor_reading, vehicle_reading,
@@ -13,7 +14,7 @@ from landfall.operators.ordering import with_earlier_max
 from landfall.session import scratch_path, unique_name
 from landfall.sinks.files import overwrite_single_text_file, read_lines_exact, write_named_parts
 from landfall.sinks.warehouse import create_table, insert_by_position, insert_into_partition
-from landfall.sources.tables import read_message_stream, read_table
+from landfall.sources.tables import distinct_records, read_message_stream, read_table
 from landfall.streaming.commit import PROCESS_TIME, CommitPolicy, PartitionCommitter
 
 LINE_KEY = ("topic", "partition_id", "record_offset")
@@ -26,7 +27,7 @@ CITY_FILE_PREFIX, CITY_FILE_SUFFIX = "city-product", ".csv"
 def topic_lines(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """Distinct lines of one reading topic (a redelivered copy counts once)."""
     lines = read_table(spark, root, "reading_lines").where(F.col("topic") == topic)
-    return lines.dropDuplicates(list(LINE_KEY))
+    return distinct_records(lines, LINE_KEY)
 
 
 def parsed_sensor_txt(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +79,7 @@ def load_sensor_daily_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     create_table(spark, table, f"{SENSOR_COLUMNS}, dt STRING", partitions=("dt",), location=scratch_path(spark, table))
     committer = PartitionCommitter(spark, table, ["dt"], CommitPolicy(PROCESS_TIME, delay_ms=5000))
     stream = read_message_stream(spark, root, "reading_lines")
-    lines = (stream.where(F.col("topic") == "water_sensor_csv")
-             .withWatermark("record_ts", "2 days").dropDuplicates([*LINE_KEY, "record_ts"]))
+    lines = distinct_records(stream.where(F.col("topic") == "water_sensor_csv"), LINE_KEY)
     rows = accepted_sensor_csv(spark, root, lines=lines).select("id", "ts", "vc", "dt")
     query = (rows.writeStream.foreachBatch(committer.write_batch)
              .option("checkpointLocation", scratch_path(spark, f"{table}_checkpoint"))
@@ -134,7 +134,7 @@ def vehicle_lines(readings: DataFrame, zone: str = CHINA_ZONE) -> DataFrame:
     ok = readings.where(F.col("reject_reason").isNull())
     return ok.select(
         local_text_of(F.col("record_ts"), zone, "yyyyMMdd").alias("dt"),
-        F.concat_ws(",", F.col("car_no"), F.col("speed").cast("string"), F.col("ts").cast("string")).alias("line"),
+        F.concat_ws(",", F.col("car_no"), plain_decimal(F.col("speed")), F.col("ts").cast("string")).alias("line"),
     )
 
 

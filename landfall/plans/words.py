@@ -9,10 +9,9 @@ from landfall.operators.words import (
     explode_tokens, explode_whitespace_tokens, running_counts, sliding_counts, top_words as top_k, word_totals,
 )
 from landfall.session import scratch_path
-from landfall.sinks.topics import read_topic_folder, write_topic_folder
-from landfall.sources.tables import distinct_records, read_messages
-
-WORD_COUNT_SEPARATOR = ":::"
+from landfall.sinks.topics import folder_publisher, read_topic_folder, write_topic_folder
+from landfall.sources.tables import distinct_records, read_message_stream, read_messages
+from landfall.streaming.words import WORD_COUNT_SEPARATOR, start_word_count_publisher
 
 
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -26,15 +25,14 @@ def explode_words(spark: SparkSession, root: str) -> DataFrame:
     return explode_tokens(lines)
 
 
-def word_count_messages(totals: DataFrame) -> DataFrame:
-    """``word:::total`` messages keyed by word."""
-    return totals.select("word", "total", F.concat_ws(WORD_COUNT_SEPARATOR, "word", F.col("total").cast("string")).alias("message"))
-
-
 def publish_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Final state of the running word-count topic: the last message per word."""
-    tokens = explode_tokens(text_lines(spark, root).select("line"))
-    return word_count_messages(word_totals(tokens))
+    """Publish running word counts as ``word:::total`` messages; the last message per word, read back."""
+    target = scratch_path(spark, "word_counts")
+    start_word_count_publisher(read_message_stream(spark, root, "text_lines"), folder_publisher(target),
+                               scratch_path(spark, "word_counts_checkpoint")).awaitTermination()
+    last = spark.read.parquet(target).groupBy("key").agg(F.max_by("value", "batch_id").alias("message"))
+    total = F.substring_index("message", WORD_COUNT_SEPARATOR, -1).cast("bigint")
+    return last.select(F.col("key").alias("word"), total.alias("total"), "message")
 
 
 def running_word_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ can be written to a Parquet folder that stands in for the topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,6 +71,16 @@ def start_kafka_stream(
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def kafka_publisher(servers: str, topic: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``publish(frame, batch_id)`` function that writes each micro-batch to Kafka."""
+    return lambda frame, batch_id: write_kafka(frame, servers, topic, options)
+
+
+def folder_publisher(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``publish(frame, batch_id)`` function that appends each micro-batch, with its id, to a stand-in topic."""
+    return lambda frame, batch_id: write_topic_folder(frame.withColumn("batch_id", F.lit(batch_id)), path)
+
+
 def write_topic_folder(frame: DataFrame, path: str) -> None:
     """Append a Kafka frame to a Parquet folder that stands in for a topic."""
     frame.write.mode("append").parquet(path)

@@ -13,8 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import bounded_broadcast
-
 
 def kafka_starting_offsets(topic: str, committed: Mapping[int, int]) -> str:
     """``startingOffsets`` JSON that resumes each partition at its committed offset."""
@@ -58,10 +56,10 @@ def from_committed_offsets(records: DataFrame, committed: DataFrame) -> DataFram
     """Records of a stored topic at or after each partition's committed offset.
 
     ``committed`` holds ``partition_id, committed_offset``, one row per topic
-    partition (a size bounded by the partition count), so it is broadcast.
+    partition, which Spark broadcasts by its size.
     Partitions without a committed offset start at their earliest record.
     """
-    joined = records.join(bounded_broadcast(committed), "partition_id", "left")
+    joined = records.join(committed, "partition_id", "left")
     return joined.where(F.col("committed_offset").isNull() | (F.col("record_offset") >= F.col("committed_offset"))).drop(
         "committed_offset"
     )

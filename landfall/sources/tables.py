@@ -25,7 +25,11 @@ def read_messages(spark: SparkSession, root: str, name: str, columns: Sequence[s
 
 
 def distinct_records(df: DataFrame, keys: Sequence[str] = RECORD_POSITION) -> DataFrame:
-    """One row per source position; redelivered copies are exact, so any copy serves."""
+    """One row per source position; redelivered copies are exact, so any copy serves.
+
+    On a stream the positions seen so far are kept as state without a time limit: a record is
+    never dropped for being late, and a copy counts once however late it comes.
+    """
     return df.dropDuplicates(list(keys))
 
 

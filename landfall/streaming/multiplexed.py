@@ -23,6 +23,7 @@ from landfall.operators.multiplexed import STREAM_KEY, TARGET_KEY, reject_reason
 from landfall.operators.registry import registry_streams
 from landfall.sinks import fs
 from landfall.sinks.files import batch_is_written, write_named_parts
+from landfall.sources.tables import distinct_records
 
 
 class RegistryCache:
@@ -83,7 +84,7 @@ def start_multiplexed_landing(
     suffix: str = ".txt",
 ) -> StreamingQuery:
     """Start the multiplexed landing into ``output/target=<dir>/dt=<day>``."""
-    unique = messages.withWatermark("record_ts", "2 days").dropDuplicates(["partition_id", "record_offset", "record_ts"])
+    unique = distinct_records(messages)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         version, streams = registry.current()

@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.words import explode_tokens
 from landfall.sinks.topics import kafka_frame
+from landfall.sources.tables import distinct_records
 
 WORD_COUNT_SEPARATOR = ":::"
 
 
-def word_total_updates(lines: DataFrame, horizon: str = "1 day") -> DataFrame:
+def word_total_updates(lines: DataFrame) -> DataFrame:
     """Streaming totals per word; copies of a line are dropped by source position."""
-    unique = lines.withWatermark("arrival_ts", horizon).dropDuplicates(["partition_id", "record_offset", "arrival_ts"])
-    tokens = explode_tokens(unique.select("line"))
+    tokens = explode_tokens(distinct_records(lines).select("line"))
     return tokens.groupBy("word").agg(F.count("*").alias("total"))
 
 
@@ -48,16 +48,6 @@ def start_word_count_publisher(
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def kafka_publisher(servers: str, topic: str, options: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``publish`` function for :func:`start_word_count_publisher` that writes each batch to Kafka."""
-    from landfall.sinks.topics import write_kafka
-
-    def publish(frame: DataFrame, batch_id: int) -> None:
-        write_kafka(frame, servers, topic, options)
-
-    return publish
-
-
 def start_window_count_publisher(
     lines: DataFrame,
     publish: Callable[[DataFrame, int], None],
@@ -71,14 +61,13 @@ def start_window_count_publisher(
 
     Lines are split at each white-space character. In update mode each
     micro-batch publishes the windows it changed, keyed by window start and
-    word, so the last message per key holds the window's count; windows older
-    than the clock are closed by a zero-delay watermark.
+    word, so the last message per key holds the window's count. Windows stay open:
+    a line from a lagging partition updates the window that it belongs to.
     """
     from landfall.operators.words import explode_whitespace_tokens, sliding_counts
     from landfall.plans.words import window_count_payloads
 
-    unique = lines.withWatermark(time_col, "0 seconds").dropDuplicates(["partition_id", "record_offset", time_col])
-    tokens = explode_whitespace_tokens(unique.select("line", time_col))
+    tokens = explode_whitespace_tokens(distinct_records(lines).select("line", time_col))
     counts = sliding_counts(tokens, time_col, size, slide)
 
     def emit(batch: DataFrame, batch_id: int) -> None:

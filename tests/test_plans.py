@@ -31,12 +31,3 @@ def test_scans_read_only_needed_columns(spark, smallest):
 def test_registry_streams_are_broadcast(spark, smallest):
     text = plan_text(multiplexed.mux_registry_version_asof(spark, smallest))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
-
-
-def test_bounded_broadcast(spark):
-    from landfall.operators.joins import bounded_broadcast
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in bounded_broadcast(small, max_rows=100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in bounded_broadcast(big, max_rows=100)._jdf.queryExecution().logical().toString().lower()

@@ -167,6 +167,7 @@ def test_sensor_table_stream_equals_batch(spark, smallest, tmp):
     from landfall.operators.delimited import sensor_reading
     from landfall.plans import readings
     from landfall.sinks.warehouse import create_table
+    from landfall.sources.tables import distinct_records
     from landfall.streaming.tables import start_table_append
 
     schema = spark.read.parquet(f"{smallest}/reading_lines.parquet").schema
@@ -175,7 +176,7 @@ def test_sensor_table_stream_equals_batch(spark, smallest, tmp):
     table = f"sensor_stream_{uuid.uuid4().hex[:8]}"
     create_table(spark, table, readings.SENSOR_COLUMNS, location=os.path.join(tmp, table))
     stream = spark.readStream.schema(schema).parquet(source).where(F.col("topic") == "water_sensor_txt")
-    unique = stream.withWatermark("record_ts", "2 days").dropDuplicates(["topic", "partition_id", "record_offset", "record_ts"])
+    unique = distinct_records(stream, readings.LINE_KEY)
     parsed = unique.select(*sensor_reading(F.col("line"), " ")).where(F.col("reject_reason").isNull())
     for _ in range(2):
         start_table_append(parsed.select("id", "ts", "vc"), table, os.path.join(tmp, "ckpt")).awaitTermination()
