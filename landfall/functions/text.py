@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
-def sanitize(value: Column) -> Column:
-    """Landed field rule: null becomes '', '|' becomes ',', CR and LF are deleted."""
-    return F.translate(F.coalesce(value, F.lit("")), "|\r\n", ",")
+def sanitize(value: Column, replaced: str = "") -> Column:
+    """Landed field rule: null becomes '', '|' and each character of ``replaced`` become ',', CR and LF are deleted."""
+    return F.translate(F.coalesce(value, F.lit("")), f"|{replaced}\r\n", "," * (1 + len(replaced)))
 
 
 def plain_decimal(number: Column) -> Column:

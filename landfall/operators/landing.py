@@ -67,6 +67,7 @@ def land(
     zone: str = CHINA_ZONE,
     time_key: str = EVENT_TIME_KEY,
     texts: Mapping[str, Column] | None = None,
+    replace_separator: bool = False,
 ) -> Landed:
     """Build the line, event day and reject reason of ``rule`` for a message.
 
@@ -74,7 +75,9 @@ def land(
     day is the ``yyyyMMdd`` of ``time_key`` read as epoch milliseconds in
     ``zone``, and '' when the rule does not list that key. ``trailer`` values
     are appended unsanitised after the listed ones. ``texts`` may supply
-    already extracted key texts, so a key is read once for all rules.
+    already extracted key texts, so a key is read once for all rules. With
+    ``replace_separator`` a separator inside a value becomes ',', so every
+    line has one field per listed key.
     """
     overrides = dict(overrides or {})
     texts = dict(texts or {})
@@ -92,7 +95,7 @@ def land(
         else:
             part = text(name)
         seen.add(name)
-        parts.append(sanitize(part))
+        parts.append(sanitize(part, LINE_SEPARATOR if replace_separator else ""))
     trailer_parts = [F.coalesce(t, F.lit("null")) for t in trailer]
     line = F.concat_ws(LINE_SEPARATOR, *parts, *trailer_parts)
     if time_key in rule.columns:
@@ -120,6 +123,7 @@ def land_all(
     trailer: Sequence[Column] = (),
     zone: str = CHINA_ZONE,
     distinct_by: Sequence[str] = (),
+    replace_separator: bool = False,
 ) -> DataFrame:
     """Apply every rule to every record with one JSON parse per record.
 
@@ -127,7 +131,8 @@ def land_all(
     ``reject_reason`` (null for a landed line), one row per record and rule.
     ``overrides`` and ``trailer`` may refer to ``records`` columns.
     ``distinct_by`` names the ``keep`` columns that tell source records apart:
-    of redelivered copies one is landed, once for each rule.
+    of redelivered copies one is landed, once for each rule. For
+    ``replace_separator`` see :func:`land`.
 
     The work is staged as projections so whole-stage code generation covers
     it: the message is parsed once, each listed key is read once into its
@@ -153,7 +158,8 @@ def land_all(
     outputs = []
     for i, rule in enumerate(rules):
         trailer_for_rule = [F.col(c) for c in trailer_cols]
-        landed = land(F.col("_value"), F.col("_obj"), rule, over, trailer_for_rule, zone, texts=texts)
+        landed = land(F.col("_value"), F.col("_obj"), rule, over, trailer_for_rule, zone, texts=texts,
+                      replace_separator=replace_separator)
         outputs.append((rule, landed, i))
     built = extracted.select(
         *keep,

@@ -39,6 +39,7 @@ def landed_contacts(
     rules: list[LandingRule],
     zone: str = CHINA_ZONE,
     extra: tuple[str, ...] = (),
+    replace_separator: bool = False,
 ) -> DataFrame:
     """Every contact record under every rule, deduplicated by source position.
 
@@ -54,15 +55,17 @@ def landed_contacts(
         overrides={"offset": F.col("record_offset").cast("string")},
         zone=zone,
         distinct_by=("partition_id", "record_offset"),
+        replace_separator=replace_separator,
     )
 
 
 def land_contacts_to(
-    spark: SparkSession, root: str, rules: list[LandingRule], output: str, zone: str = CHINA_ZONE
+    spark: SparkSession, root: str, rules: list[LandingRule], output: str, zone: str = CHINA_ZONE,
+    replace_separator: bool = False,
 ) -> dict[str, int]:
     """Batch landing job: write the lines of ``rules`` under ``output``; return counts."""
     observed = Observation("landing")
-    landed = landed_contacts(spark, root, rules, zone).observe(
+    landed = landed_contacts(spark, root, rules, zone, replace_separator=replace_separator).observe(
         observed,
         F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("landed"),
         F.count(F.col("reject_reason")).alias("rejected"),

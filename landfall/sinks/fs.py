@@ -104,6 +104,12 @@ def staged_files(spark: SparkSession, folder: str, data_format: str) -> list[str
     return out
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none when it does not exist."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -1,78 +1,24 @@
-"""Publishing rows to a Pulsar topic (Python data source writer).
+"""Publishing rows to Pulsar topics through the public Spark connector for Pulsar.
 
-Rows carry ``value`` (string or bytes) and an optional ``key``. Each writer
-task opens one sender from the client named by the ``client`` option (see
-:mod:`landfall.sources.pulsar`); a sender is a callable ``send(key, payload)``
-with an optional ``close``. Delivery is at least once: a replayed batch sends
-its rows again, so consumers deduplicate on the key.
+Delivery is at least once: a replayed batch sends its rows again, so consumers
+drop repeated keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCommitMessage
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from landfall.sources.pulsar import load_client
 
+def pulsar_frame(frame: DataFrame) -> DataFrame:
+    """Rows of ``key, value`` as the columns that the connector writes."""
+    return frame.select(F.col("key").cast("string").alias("__key"), F.col("value").cast("string").alias("value"))
 
-@dataclass
-class SentRows(WriterCommitMessage):
-    rows: int
 
-
-class PulsarStreamWriter(DataSourceStreamWriter):
-    def __init__(self, options: dict) -> None:
-        self.options = options
-        self.topic = options["topic"]
-
-    def write(self, iterator):
-        from pyspark import TaskContext
-
-        context = TaskContext.get()
-        partition_id = context.partitionId() if context else 0
-        batch_id = int(context.getLocalProperty("streaming.sql.batchId") or 0) if context else 0
-        send = load_client(self.options).sender(self.topic, partition_id, batch_id)
-        sent = 0
-        try:
-            for row in iterator:
-                value = row["value"]
-                payload = value if isinstance(value, (bytes, bytearray)) else str(value).encode("utf-8")
-                key = row["key"] if "key" in row.__fields__ else None
-                send(key, bytes(payload))
-                sent += 1
-        finally:
-            close = getattr(send, "close", None)
-            if close:
-                close()
-        return SentRows(sent)
-
-    def commit(self, messages, batch_id) -> None:
-        return None
-
-    def abort(self, messages, batch_id) -> None:
-        return None
-
-
-class PulsarSink(DataSource):
-    """``df.writeStream.format('landfall-pulsar-sink').option('topic', ...)``; register it first."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "landfall-pulsar-sink"
-
-    def streamWriter(self, schema, overwrite: bool):
-        return PulsarStreamWriter(self.options)
-
-
-def start_pulsar_publisher(rows: DataFrame, topic: str, checkpoint: str, options: dict | None = None,
-                           output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
-    """Publish a stream of ``key, value`` rows to ``topic``, resuming from ``checkpoint``."""
-    rows.sparkSession.dataSource.register(PulsarSink)
-    writer = (rows.writeStream.format(PulsarSink.name()).option("topic", topic)
-              .option("checkpointLocation", checkpoint).outputMode(output_mode))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def pulsar_publisher(service_url: str, topic: str,
+                     options: Mapping[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``publish(frame, batch_id)`` function that writes each micro-batch of ``key, value`` rows to ``topic``."""
+    settings = {"service.url": service_url, "topic": topic} | dict(options or {})
+    return lambda frame, batch_id: pulsar_frame(frame).write.format("pulsar").options(**settings).save()

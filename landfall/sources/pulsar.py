@@ -1,157 +1,37 @@
-"""Pulsar topics as a Spark streaming source (Python data source API).
+"""Pulsar topics through the public Spark connector for Pulsar (package ``pulsar-spark-connector``).
 
-Each topic partition is one input partition; offsets are per-partition
-message sequence numbers, so a restarted query resumes from its checkpoint
-and a micro-batch reads a fixed range. Committing a batch acknowledges the
-subscription cursor up to its end.
-
-Messages are fetched by a client object with three methods:
-``partitions(topic)``, ``last_sequence(partition)`` (-1 when empty) and
-``read(partition, first, last)`` yielding ``(message_id, publish_time_ms,
-payload_bytes, sequence)``; ``acknowledge(partition, last)`` is optional.
-The ``client`` option names a factory ``module:function`` taking the source
-options; the default uses the ``pulsar`` package when it is installed.
+The connector keeps its position in the query's checkpoint and moves the named
+subscription's cursor as batches are committed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import importlib
-import json
-
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from collections.abc import Mapping
 
-SCHEMA = "message_id STRING, publish_time TIMESTAMP, topic STRING, payload BINARY, partition STRING, sequence BIGINT"
-DEFAULT_CLIENT = "landfall.sources.pulsar:pulsar_client"
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def load_client(options: dict):
-    target = options.get("client", DEFAULT_CLIENT)
-    module, _, func = target.partition(":")
-    return getattr(importlib.import_module(module), func)(options)
+def source_options(service_url: str, topic: str, subscription: str, start: str = "earliest") -> dict[str, str]:
+    """Connector options that read ``topic`` under ``subscription``, first from ``earliest`` or ``latest``."""
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    return {"service.url": service_url, "topic": topic, "predefinedSubscription": subscription, "startingOffsets": start}
 
 
-def pulsar_client(options: dict):
-    """Default client factory: a deployment supplies one for its Pulsar service in the ``client`` option.
+def pulsar_messages(raw: DataFrame) -> DataFrame:
+    """The connector's rows as ``message_id, publish_time, topic, payload``.
 
-    Mapping Pulsar message ids to per-partition sequence numbers depends on
-    how the service numbers entries, so no generic client is assumed here.
+    The connector gives message ids in their serialised form; ``message_id`` is that in base64.
     """
-    raise RuntimeError(
-        f"no Pulsar client configured for {options.get('service_url', 'the service')}; "
-        "set the 'client' option to a factory 'module:function'"
+    return raw.select(
+        F.base64("__messageId").alias("message_id"), F.col("__publishTime").alias("publish_time"),
+        F.col("__topic").alias("topic"), F.col("value").cast("binary").alias("payload"),
     )
 
 
-class MemoryClient:
-    """Messages held in the ``messages`` option as JSON: {partition: [[id, publish_ms, text], ...]}."""
-
-    def __init__(self, options: dict) -> None:
-        self.messages = json.loads(options.get("messages", "{}"))
-
-    def partitions(self, topic: str) -> list[str]:
-        return sorted(self.messages)
-
-    def last_sequence(self, partition: str) -> int:
-        return len(self.messages.get(partition, [])) - 1
-
-    def read(self, partition: str, first: int, last: int):
-        for seq in range(first, last + 1):
-            mid, ms, text = self.messages[partition][seq]
-            yield mid, ms, text.encode("utf-8"), seq
-
-
-def memory_client(options: dict) -> MemoryClient:
-    return MemoryClient(options)
-
-
-class PartitionRange(InputPartition):
-    def __init__(self, partition: str, first: int, last: int) -> None:
-        super().__init__((partition, first, last))
-        self.partition, self.first, self.last = partition, first, last
-
-
-class PulsarStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict) -> None:
-        self.options = options
-        self.topic = options["topic"]
-
-    def _client(self):
-        return load_client(self.options)
-
-    def initialOffset(self) -> dict:
-        client = self._client()
-        start = self.options.get("start", "earliest")
-        if start == "latest":
-            return {p: client.last_sequence(p) + 1 for p in client.partitions(self.topic)}
-        return {p: 0 for p in client.partitions(self.topic)}
-
-    def latestOffset(self) -> dict:
-        client = self._client()
-        return {p: client.last_sequence(p) + 1 for p in client.partitions(self.topic)}
-
-    def partitions(self, start: dict, end: dict):
-        return [PartitionRange(p, start.get(p, 0), end[p] - 1) for p in sorted(end) if end[p] > start.get(p, 0)]
-
-    def read(self, partition: PartitionRange):
-        client = load_client(self.options)
-        for mid, ms, payload, seq in client.read(partition.partition, partition.first, partition.last):
-            yield (mid, dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc), self.topic, payload,
-                   partition.partition, seq)
-
-    def commit(self, end: dict) -> None:
-        client = self._client()
-        if hasattr(client, "acknowledge"):
-            for p, nxt in end.items():
-                client.acknowledge(p, nxt - 1)
-
-
-class PulsarSource(DataSource):
-    """``spark.readStream.format('landfall-pulsar').option('topic', ...)``; register it first."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "landfall-pulsar"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def streamReader(self, schema):
-        return PulsarStreamReader(self.options)
-
-
-def read_pulsar(spark, topic: str, start: str = "earliest", options: dict | None = None):
-    """Stream a Pulsar topic: ``message_id, publish_time, topic, payload, partition, sequence``."""
-    spark.dataSource.register(PulsarSource)
-    reader = spark.readStream.format(PulsarSource.name()).option("topic", topic).option("start", start)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
-
-
-class FolderClient:
-    """A client that appends sent messages as JSON lines to files in the ``folder`` option.
-
-    It stands in for a Pulsar service where none is reachable; each writer
-    task writes its own file.
-    """
-
-    def __init__(self, options: dict) -> None:
-        self.folder = options["folder"]
-
-    def sender(self, topic: str, partition_id: int, batch_id: int):
-        import os
-
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{topic}-{batch_id}-{partition_id}.jsonl")
-        handle = open(path, "w", encoding="utf-8")
-
-        def send(key, payload: bytes) -> None:
-            handle.write(json.dumps({"key": key, "payload": payload.decode("utf-8")}, ensure_ascii=False) + "\n")
-
-        send.close = handle.close
-        return send
-
-
-def folder_client(options: dict) -> FolderClient:
-    return FolderClient(options)
+def read_pulsar(spark: SparkSession, service_url: str, topic: str, subscription: str, start: str = "earliest",
+                options: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream a Pulsar topic; ``options`` pass through, such as ``pulsar.client.authParams``."""
+    settings = source_options(service_url, topic, subscription, start) | dict(options or {})
+    return pulsar_messages(spark.readStream.format("pulsar").options(**settings).load())

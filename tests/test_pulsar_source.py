@@ -1,67 +1,85 @@
-"""The Pulsar stream source, driven by the in-memory client."""
+"""Activity messages of the second broker: connector options and columns, lineage landing, republishing."""
 
 import json
-import os
 
-from pyspark.sql import functions as F
+import pytest
 
-from landfall.sources.pulsar import read_pulsar
+from landfall.operators.landing import LandingRule
+from landfall.sinks.files import read_routed_text
+from landfall.sinks.pulsar import pulsar_frame
+from landfall.sinks.topics import folder_publisher, read_topic_folder
+from landfall.sources.pulsar import pulsar_messages, source_options
+from landfall.streaming.activity import start_activity_republisher
+from landfall.streaming.landing import start_activity_landing
 
+# Activity messages made up for the tests; one is not JSON, one not UTF-8, one repeats a message id.
+MESSAGES = [
+    ("1:0:0:-1", 1741000000, b'{"id":7,"activity_name":"\xe6\xba\x80\xe6\xb8\x9b sale","event_time":"1741000000123"}'),
+    ("1:1:0:-1", 1741000001, b"not json"),
+    ("1:2:0:-1", 1741000001, b'{"id":"\xff"}'),
+    ("1:0:0:-1", 1741000000, b'{"id":7,"activity_name":"\xe6\xba\x80\xe6\xb8\x9b sale","event_time":"1741000000123"}'),
+]
+SCHEMA = "message_id string, publish_time timestamp, payload binary"
 
-def test_pulsar_stream_reads_every_partition_once(spark, tmp):
-    # Messages made up for the test.
-    messages = {
-        "p0": [["1:0:0:-1", 1741000000000, '{"id":1}'], ["1:1:0:-1", 1741000001000, '{"id":2}']],
-        "p1": [["2:0:1:-1", 1741000002000, "not json"]],
-    }
-    opts = {"client": "landfall.sources.pulsar:memory_client", "messages": json.dumps(messages)}
-    stream = read_pulsar(spark, "promo", options=opts)
-    out = os.path.join(tmp, "out")
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(tmp, "ckpt"))
-             .trigger(availableNow=True).start(out))
-    query.awaitTermination()
-    rows = spark.read.parquet(out).select("message_id", F.col("payload").cast("string").alias("text"), "sequence").collect()
-    assert sorted(tuple(r) for r in rows) == [("1:0:0:-1", '{"id":1}', 0), ("1:1:0:-1", '{"id":2}', 1), ("2:0:1:-1", "not json", 0)]
-    again = read_pulsar(spark, "promo", options=opts)
-    (again.writeStream.format("parquet").option("checkpointLocation", os.path.join(tmp, "ckpt"))
-     .trigger(availableNow=True).start(out)).awaitTermination()
-    assert spark.read.parquet(out).count() == 3
-
-
-def test_pulsar_sink_publishes_window_counts(spark, tmp):
-    from landfall.sinks.pulsar import start_pulsar_publisher
-
-    folder = os.path.join(tmp, "in")
-    # Word counts made up for the test.
-    spark.createDataFrame([("w1|a", '{"word":"a","count":2}'), ("w1|b", '{"word":"b","count":1}')],
-                          "key string, value string").write.parquet(folder)
-    stream = spark.readStream.schema("key string, value string").parquet(folder)
-    sent = os.path.join(tmp, "sent")
-    start_pulsar_publisher(stream, "window_counts", os.path.join(tmp, "ckpt"),
-                           {"client": "landfall.sources.pulsar:folder_client", "folder": sent}).awaitTermination()
-    lines = []
-    for name in os.listdir(sent):
-        with open(os.path.join(sent, name), encoding="utf-8") as f:
-            lines += [json.loads(line) for line in f]
-    assert sorted((m["key"], json.loads(m["payload"])["count"]) for m in lines) == [("w1|a", 2), ("w1|b", 1)]
-
-
-def test_activity_landing_from_pulsar(spark, tmp):
-    from landfall.operators.landing import LandingRule
-    from landfall.sinks.files import read_routed_text
-    from landfall.streaming.landing import start_activity_landing
-
-    # Activity messages made up for the test; one is not JSON, one repeats a message id.
-    messages = {"p0": [["1:0:0:-1", 1741000000000, '{"id":7,"activity_name":"満減 sale","event_time":"1741000000123"}'],
-                       ["1:1:0:-1", 1741000001000, "not json"],
-                       ["1:0:0:-1", 1741000000000, '{"id":7,"activity_name":"満減 sale","event_time":"1741000000123"}']]}
-    opts = {"client": "landfall.sources.pulsar:memory_client", "messages": json.dumps(messages)}
+
+def store(spark, folder, messages):
+    rows = spark.createDataFrame(messages, "message_id string, seconds bigint, payload binary")
+    rows.selectExpr("message_id", "timestamp_seconds(seconds) AS publish_time", "payload").write.mode("append").parquet(folder)
+
+
+def test_source_options_name_subscription_and_start():
+    assert source_options("pulsar://broker:6650", "promo", "landing", "latest") == {
+        "service.url": "pulsar://broker:6650", "topic": "promo", "predefinedSubscription": "landing",
+        "startingOffsets": "latest"}
+    with pytest.raises(ValueError):
+        source_options("pulsar://broker:6650", "promo", "landing", "yesterday")
+
+
+def test_connector_columns(spark):
+    raw = spark.sql("SELECT X'0801' AS __messageId, TIMESTAMP_SECONDS(5) AS __publishTime, 'promo' AS __topic, 'x' AS value")
+    row = pulsar_messages(raw).selectExpr("message_id", "unix_seconds(publish_time)", "topic", "payload").first()
+    assert tuple(row) == ("CAE=", 5, "promo", b"x")
+    assert pulsar_frame(spark.sql("SELECT 'k' AS key, '{}' AS value, 3 AS more")).first().asDict() == {"__key": "k", "value": "{}"}
+
+
+def test_activity_landing(spark, tmp):
+    store(spark, f"{tmp}/in", MESSAGES)
     rules = [LandingRule(3, "dim_activity", ("id", "activity_name", "event_time")),
              LandingRule(6, "dim_activity_meta", ("id", "publishTime", "messageId"))]
-    out = os.path.join(tmp, "out")
-    start_activity_landing(read_pulsar(spark, "promo", options=opts), rules, out, os.path.join(tmp, "ckpt")).awaitTermination()
-    got = sorted(tuple(r) for r in read_routed_text(spark, out).collect())
-    assert got == [
+    start_activity_landing(spark.readStream.schema(SCHEMA).parquet(f"{tmp}/in"), rules, f"{tmp}/out",
+                           f"{tmp}/ckpt").awaitTermination()
+    assert sorted(tuple(r) for r in read_routed_text(spark, f"{tmp}/out").collect()) == [
         ("dim_activity", "20250303", "7^満減 sale^1741000000123^1:0:0:-1^1741000000000"),
         ("dim_activity_meta", "", "7^1741000000000^1:0:0:-1^null^null"),
     ]
+
+
+def test_republishing_adds_metadata_and_resumes(spark, tmp):
+    def run():
+        query = start_activity_republisher(spark.readStream.schema(SCHEMA).parquet(f"{tmp}/in"),
+                                           folder_publisher(f"{tmp}/topic"), f"{tmp}/ckpt")
+        query.awaitTermination()
+        return [p["observedMetrics"]["republish"] for p in query.recentProgress if p["numInputRows"]]
+
+    store(spark, f"{tmp}/in", MESSAGES)
+    assert [(m["published"], m["rejected"]) for m in run()] == [(1, 2)]
+    store(spark, f"{tmp}/in", [
+        MESSAGES[0], ("2:0:0:-1", 1741000002, b'{"publishTime":"x","a":1,"a":{"z":null,"b":[2]},"n":null,"messageId":0}')])
+    run()
+    assert spark.read.parquet(f"{tmp}/topic").count() == 2
+    sent = {r["key"]: json.loads(r["value"]) for r in read_topic_folder(spark, f"{tmp}/topic").collect()}
+    assert sent == {
+        "1:0:0:-1": {"id": 7, "activity_name": "満減 sale", "event_time": "1741000000123", "messageId": "1:0:0:-1",
+                     "publishTime": 1741000000000},
+        "2:0:0:-1": {"a": {"z": None, "b": [2]}, "n": None, "messageId": "2:0:0:-1", "publishTime": 1741000002000},
+    }
+
+
+def test_republished_topic_holds_every_valid_message(spark, smallest):
+    from landfall.plans.activity import activity_columns, republish_activity_with_metadata
+
+    sent = republish_activity_with_metadata(spark, smallest)
+    expected = activity_columns(spark, smallest)
+    assert sorted(map(str, sent.drop("publishTime").collect())) == sorted(
+        map(str, expected.withColumnRenamed("message_id", "messageId").collect()))
+    assert sent.where("publishTime IS NULL").isEmpty()
