@@ -88,16 +88,17 @@ def land_contact_all_rules(spark: SparkSession, root: str) -> DataFrame:
     return read_routed_text(spark, output)
 
 
-def contact_rejects_of(spark: SparkSession, root: str, rule_id: int = FLAGSHIP_RULE) -> DataFrame:
-    """Records that a rule cannot land, with the first reason that applies."""
+def contact_rejects_of(spark: SparkSession, root: str, rule_id: int = FLAGSHIP_RULE,
+                       keep: tuple[str, ...] = ("record_value",)) -> DataFrame:
+    """Records that a rule cannot land, with the first reason that applies and the ``keep`` columns."""
     prepare(spark)
     rules = contact_rules(spark, root, rule_id)
-    messages = read_messages(spark, root, "contact_msgs", ("partition_id", "record_offset", "record_value"))
-    landed = land_all(messages, rules, keep=("partition_id", "record_offset", "record_value"),
+    messages = read_messages(spark, root, "contact_msgs", tuple(dict.fromkeys(("partition_id", "record_offset", "record_value", *keep))))
+    landed = land_all(messages, rules, keep=("partition_id", "record_offset", *keep),
                       overrides={"offset": F.col("record_offset").cast("string")})
     rejected = landed.where(F.col("reject_reason").isNotNull())
     return rejected.dropDuplicates(["partition_id", "record_offset"]).select(
-        "partition_id", "record_offset", F.col("reject_reason").alias("reason"), "record_value"
+        "partition_id", "record_offset", F.col("reject_reason").alias("reason"), *keep
     )
 
 
@@ -110,12 +111,8 @@ def contact_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly (UTC) count of quarantined contact records by reason."""
-    rejects = contact_rejects_of(spark, root).select("partition_id", "record_offset", "reason")
-    times = read_messages(spark, root, "contact_msgs", ("partition_id", "record_offset", "record_ts")).dropDuplicates(
-        ["partition_id", "record_offset"]
-    )
-    joined = rejects.join(times, ["partition_id", "record_offset"])
-    return joined.groupBy(utc_hour(F.col("record_ts")).alias("hour"), "reason").agg(F.count("*").alias("records"))
+    rejects = contact_rejects_of(spark, root, keep=("record_ts",))
+    return rejects.groupBy(utc_hour(F.col("record_ts")).alias("hour"), "reason").agg(F.count("*").alias("records"))
 
 
 def landing_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
