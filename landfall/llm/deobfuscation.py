@@ -116,10 +116,10 @@ class Restorer:
         triple[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & _LETTER[data[2:]]
         odd = np.append(0, np.cumsum(signs | triple))
         letters = np.append(0, np.cumsum(_LETTER[data]))
-        n_letters = letters[ends] - letters[starts]
+        readable = np.append(0, np.cumsum(_LETTER[data] | signs))
         last = data[ends - 1]
         disguised = (odd[ends - 1] > odd[starts]) | triple[ends - 1] | _EDGE_SIGN[last]
-        disguised &= 2 * n_letters >= ends - starts
+        disguised &= (letters[ends] > letters[starts]) & (2 * (readable[ends] - readable[starts]) >= ends - starts)
         single = (ends - starts == 1) & (_LETTER[last] | _EDGE_SIGN[last])
         row = np.searchsorted(first, np.arange(len(starts)), "right")
         run = np.flatnonzero(np.append(True, (single[1:] != single[:-1]) | (row[1:] != row[:-1])))
