@@ -28,6 +28,10 @@ _SEPARATORS = frozenset(b"*.-_~'^=#")
 #: Costs in nats: a look-alike read as a letter, one read as itself, a dropped second and a dropped further repeat, a dropped separator.
 SUBSTITUTED, LITERAL, DROP_SECOND, DROP_FURTHER, DROP_SEPARATOR = 0.5, 7.0, 3.0, 0.0, 1.0
 
+#: Letters that are words of their own in European languages and chats, and may stand beside a spaced word.
+_LETTER_WORDS = b"aeiouy"
+_WHITE_SPACE = b" \t\n\r\x0b\x0c"
+
 _CLASSES = 32
 _CLASS = np.zeros(256, np.int64)
 _CLASS[ord("a"):ord("z") + 1] = _CLASS[ord("A"):ord("Z") + 1] = np.arange(1, 27)
@@ -105,9 +109,25 @@ class Restorer:
             paths = following
         return min((cost + table[a][b][0] * (b > 0), text) for (a, b), (cost, text) in paths.items())[1].strip()
 
+    def spaced(self, letters: bytes) -> bytes:
+        """Readings of a run of single characters: as one word, and without the one-letter words that may stand before and after it.
+
+        Character costs cannot tell "a moron" from "amoron", so all readings are given, joined by spaces.
+        """
+        before = 0
+        while before < len(letters) and letters[before] in _LETTER_WORDS and letters[before] not in letters[:before]:
+            before += 1
+        ends = [len(letters)] + [len(letters) - 1] * (letters[-1] in _LETTER_WORDS)
+        parts = [letters[start:end] for start in range(before + 1) for end in ends if end - start >= 3]
+        return b" ".join(dict.fromkeys(map(self.word, parts)))
+
+    def _restored(self, span: bytes) -> bytes:
+        letters = span.translate(None, _WHITE_SPACE)
+        return self.word(span) if len(letters) == len(span) else self.spaced(letters)
+
     def text(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of lower-cased text with their disguised words restored; other text stays as it is."""
-        cached = self.__dict__.get("cached") or self.__dict__.setdefault("cached", lru_cache(1 << 16)(self.word))
+        cached = self.__dict__.get("cached") or self.__dict__.setdefault("cached", lru_cache(1 << 16)(self._restored))
         starts, ends, first = words(data, offsets, _NOT_SPACE)
         if not len(starts):
             return data, offsets
@@ -133,7 +153,7 @@ class Restorer:
         text, pieces, at = data.tobytes(), [], 0
         grown = np.zeros(len(spans) + 1, np.int64)
         for k, (start, end) in enumerate(spans):
-            restored = cached(text[start:end].translate(None, b" \t\n\r\x0b\x0c"))
+            restored = cached(text[start:end])
             pieces += (text[at:start], restored)
             at = end
             grown[k + 1] = grown[k] + len(restored) - (end - start)
