@@ -216,9 +216,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no phrase of a test item; all columns as they are."""
-    found = contamination(docs, items).filter("contaminated").select(F.col("doc_id").alias("found_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The documents that hold no phrase of a test item; all columns as they are.
+
+    The text alone decides, so documents are told apart by a 64-bit hash of it; ids may be null or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contamination(texts, items).filter("contaminated").select(F.col("doc_id").alias("found_hash"))
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_hash"], "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
