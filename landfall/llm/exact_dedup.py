@@ -18,6 +18,28 @@ def content_hash(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def one_row_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each value of ``key`` in the column ``key`` of ``kept``; all columns as they are."""
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _rows(docs: DataFrame, hash_of) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("original")).select(
+        "doc_id",
+        F.length("original").alias("n_chars"),
+        F.regexp_replace("original", WHITE_SPACE, "").alias("content"),
+    ).withColumn("hash", hash_of(F.col("content")))
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("hash", "content")
+        .agg(F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("rank"))).alias("best"), F.count("*").alias("group_size"))
+        .select("hash", F.sha2("content", 256).alias("text_sha256"), "best.n_chars", F.bitwise_not("best.rank").alias("keep_id"), "group_size")
+    )
+
+
 def exact_groups(docs: DataFrame, hash_of=content_hash) -> DataFrame:
     """One row per document: the document of its group that stays, and the size of the group.
 
@@ -27,16 +49,8 @@ def exact_groups(docs: DataFrame, hash_of=content_hash) -> DataFrame:
     empty, and all empty texts are one group. Rows that repeat an id are judged
     alike, each with a row of its own in the result.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("original")).select(
-        "doc_id",
-        F.length("original").alias("n_chars"),
-        F.regexp_replace("original", WHITE_SPACE, "").alias("content"),
-    ).withColumn("hash", hash_of(F.col("content")))
-    groups = (
-        rows.groupBy("hash", "content")
-        .agg(F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("rank"))).alias("best"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("content", 256).alias("text_sha256"), F.bitwise_not("best.rank").alias("keep_id"), "group_size")
-    )
+    rows = _rows(docs, hash_of)
+    groups = _groups(rows).drop("n_chars")
     return (
         rows.select("doc_id", "hash", F.sha2("content", 256).alias("text_sha256"))
         .join(groups, ["hash", "text_sha256"])
@@ -47,10 +61,15 @@ def exact_groups(docs: DataFrame, hash_of=content_hash) -> DataFrame:
 def keep_one_copy(docs: DataFrame) -> DataFrame:
     """The documents that stay when each group of equal texts keeps one; all columns as they are.
 
-    Rows that repeat the id of a document that stays all stay.
+    One row of each group stays, also where ids are null or repeated.
     """
-    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    original = F.coalesce("text", F.lit(""))
+    content = F.sha2(F.regexp_replace(original, WHITE_SPACE, ""), 256)
+    key = F.struct(content.alias("content"), F.length(original).alias("n_chars"), F.col("doc_id").alias("id"))
+    kept = _groups(_rows(docs, content_hash)).select(
+        F.struct(F.col("text_sha256").alias("content"), "n_chars", F.col("keep_id").alias("id")).alias("key")
+    )
+    return one_row_each(docs, key, kept)
 
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from landfall.llm.components import connected_components
+from landfall.llm.exact_dedup import one_row_each
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -46,15 +47,15 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint of each document's whole text, as a signed number; null counts as empty."""
+    """``doc_id``, a 64-bit ``text_hash`` and the fingerprint of each document's whole text, as a signed number; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             values = np.array([fingerprint(t.as_py() or b"", size) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(values)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(values)], ["doc_id", "text_hash", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "doc_id long, text_hash long, print long")
 
 
 class BkTree:
@@ -125,6 +126,15 @@ def near_links(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     return shards.mapInArrow(run, "a long, b long").filter("a != b")
 
 
+def _components(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct fingerprint with the least id that has it (``first_id``) and a ``component`` that near ones share."""
+    classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    reached = connected_components(near_links(classes, radius))
+    return classes.join(reached, classes["print"] == reached["node"], "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("component")
+    )
+
+
 def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` as 16 hex digits and ``component_id``.
 
@@ -134,11 +144,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BI
     read. A component in which no row has an id has a null component.
     """
     prints = fingerprints(docs, size).checkpoint()
-    classes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    reached = connected_components(near_links(classes, radius))
-    rooted = classes.join(reached, classes["print"] == reached["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
+    rooted = _components(prints, radius)
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = rooted.join(smallest, "component").select("print", "component_id")
     return prints.join(labels, "print").select(
@@ -147,10 +153,15 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BI
 
 
 def keep_one_of_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """The documents that stay when each component keeps the one with the smallest id; all columns as they are."""
-    groups = near_groups(docs, size, radius)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents that stay when each component keeps the one with the smallest id; all columns as they are.
+
+    One row of each component stays, also where ids are null or repeated; a row without an id stays only if no other row can.
+    """
+    prints = fingerprints(docs, size).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    firsts = prints.groupBy("print").agg(first.alias("first")).join(_components(prints, radius), "print")
+    kept = firsts.groupBy("component").agg(F.min("first").alias("first")).select(F.struct("first.doc_id", "first.text_hash").alias("key"))
+    return one_row_each(docs, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")), kept)
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:

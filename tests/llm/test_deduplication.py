@@ -56,7 +56,15 @@ def test_operators_take_empty_tables(spark):
 def test_keep_one_copy_returns_the_columns_of_its_input(docs):
     kept = exact_dedup.keep_one_copy(docs)
     assert kept.columns == docs.columns
-    assert sorted(_order(r["doc_id"]) for r in kept.collect()) == [2, 3, 6, 7, 8, 8, 10, 11]
+    assert sorted(_order(r["doc_id"]) for r in kept.collect()) == [2, 3, 6, 7, 8, 10, 11]
+
+
+@pytest.mark.parametrize("keep", [exact_dedup.keep_one_copy, simhash_dedup.keep_one_of_near_copies])
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark, keep):
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, LONG), (1, other), (None, "x y z"), (None, "x y z"), (None, LONG)]
+    found = keep(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, LONG), (1, other), (None, "x y z")], key=str)
 
 
 def test_near_groups_equal_brute_force(docs):
