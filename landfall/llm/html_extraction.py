@@ -31,6 +31,7 @@ _INLINE = set(
     "tt u var wbr".split()
 )
 _CONTAINERS = set("html body main article section nav header footer aside form div ul ol dl table blockquote figure details dialog".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "dialog"}
 _CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_NAMES = re.compile(
@@ -49,9 +50,11 @@ NEIGHBOURS, SIBLINGS = 40, 60
 class Block:
     text: str
     linked: int
+    links: int
     parent: int
     article: bool
     boilerplate: bool
+    heading: bool
 
 
 def blocks(html: str) -> Iterator[Block]:
@@ -61,16 +64,17 @@ def blocks(html: str) -> Iterator[Block]:
     """
     stack = [("", False, False, 0)]
     parts: list[str] = []
-    linked = parents = depth = at = 0
+    linked = links = parents = depth = at = 0
+    heading = False
 
     def flush() -> Iterator[Block]:
-        nonlocal linked
+        nonlocal linked, links
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
             _, article, boilerplate, parent = stack[-1]
-            yield Block(text, linked, parent, article, boilerplate)
+            yield Block(text, linked, links, parent, article, boilerplate, heading)
         parts.clear()
-        linked = 0
+        linked = links = 0
 
     def take(text: str) -> None:
         nonlocal linked
@@ -93,11 +97,13 @@ def blocks(html: str) -> Iterator[Block]:
         if name in _INLINE:
             if name == "a":
                 depth = 0 if closing else 1
+                links += depth
             elif name in ("br", "img", "wbr"):
                 parts.append(" ")
             continue
         yield from flush()
         depth = 0
+        heading = name in _HEADINGS and not closing
         if name not in _CONTAINERS:
             continue
         if closing:
@@ -115,8 +121,24 @@ def blocks(html: str) -> Iterator[Block]:
     yield from flush()
 
 
-def _balance(block: Block) -> int:
-    share = min(1.0, block.linked / len(block.text))
+def _link_lists(found: list[Block]) -> set[int]:
+    """Blocks that are mostly links and stand next to another such block of their parent; headings are none."""
+    last: dict[int, int] = {}
+    listed: set[int] = set()
+    for i, block in enumerate(found):
+        if block.heading:
+            continue
+        mostly = 2 * block.linked > len(block.text)
+        if mostly and (before := last.get(block.parent, -1)) >= 0:
+            listed |= {before, i}
+        last[block.parent] = i if mostly else -1
+    return listed
+
+
+def _balance(block: Block, listed: bool) -> int:
+    """The classifier's sum for a block. In an article, links count only in a block or list with many of them."""
+    plain = block.article and (block.heading or block.links <= 1 and not listed)
+    share = 0 if plain else min(1.0, block.linked / len(block.text))
     length = min(1.0, len(block.text) / 200)
     ends = block.text[-1] in ".!?\"'”»…。"
     return round(BIAS + IN_ARTICLE * block.article + IN_BOILERPLATE * block.boilerplate + ALL_LINKS * share + LONG * length + SENTENCE * ends)
@@ -131,7 +153,8 @@ def main_text(html: str) -> list[str]:
         if block.parent in last:
             links.append((last[block.parent], i, SIBLINGS))
         last[block.parent] = i
-    content = source_side([_balance(b) for b in found], links)
+    listed = _link_lists(found)
+    content = source_side([_balance(b, i in listed) for i, b in enumerate(found)], links)
     return [b.text for b, keep in zip(found, content) if keep]
 
 
