@@ -3,13 +3,15 @@
 A naive Bayes classifier fitted on labelled documents gives every document its
 domain posteriors. Projected gradient descent then fits a nonnegative rate for each
 document, so that the expected tokens of each domain, summed over all documents,
-meet the targets by least squares. Spark sums one number a domain in each step; a
+meet the targets by least squares. Errors are scaled by what the documents supply
+of each domain, so that rare domains need no more steps than others. Spark sums one number a domain in each step; a
 document's rate follows from its own posteriors and those sums.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,9 +23,10 @@ MAX_LABELLED = 20_000
 BUCKETS = 1 << 13
 #: A posterior rests on the evidence of so many average words at most, which keeps mixed documents mixed.
 EVIDENCE_WORDS = 20
-#: Largest difference from a target, as a share of all tokens, and most steps towards it.
+#: Largest difference from a target, as a share of all tokens.
 TOLERANCE = 1e-4
-MAX_STEPS = 400
+#: A domain with a smaller part of the tokens than this, against the most common one, counts as not supplied.
+LEAST_SUPPLY = 1e-9
 _STEPS_PER_CHECKPOINT = 20
 
 #: Share of tokens that each language should have in the mixed corpus.
@@ -91,46 +94,55 @@ def classified(docs: DataFrame, domains: Domains) -> DataFrame:
     return docs.withColumn("posteriors", read).withColumns({"n_tokens": F.col("posteriors.n_tokens"), "posteriors": F.col("posteriors.posteriors")})
 
 
-def _step(rate: Column, posteriors: Column, errors: list[Column], pace: float) -> Column:
+def _step(rate: Column, posteriors: Column, errors: list[Column]) -> Column:
     slope = sum((F.get(posteriors, F.lit(k)) * e for k, e in enumerate(errors)), F.lit(0.0))
-    return F.greatest(F.lit(0.0), rate - pace * slope)
+    return F.greatest(F.lit(0.0), rate - slope)
 
 
-def fit_rates(weighted: DataFrame, targets: list[float], tolerance: float = TOLERANCE) -> tuple[float, list[list[float]]]:
+def fit_rates(weighted: DataFrame, targets: dict[str, float], tolerance: float = TOLERANCE) -> list[list[float]]:
     """Projected gradient descent on rates that start at one.
 
-    ``weighted`` has ``n_tokens`` and ``posteriors``. Returns the step length and
-    the error of each domain's token share before each step, from which
-    ``rates`` finds any document's rate. Stops when all errors are within the
-    tolerance or no step changes them, as when no document can supply a domain.
+    ``weighted`` has ``n_tokens`` and ``posteriors``, in the order of ``targets``.
+    Returns the scaled errors of the domains' token shares before each step, from
+    which ``rates`` finds any document's rate. Goes on until all errors are within
+    the tolerance. If steps change them no more, the documents cannot supply the
+    targets; a warning then names the shares that were reached.
+
+    The squares are weighted by the inverse of the domains' second moments. With
+    these weights a step of length one never overshoots.
     """
     size = len(targets)
     share = [F.col("n_tokens") * F.get("posteriors", F.lit(k)) for k in range(size)]
     moments = [F.sum(share[i] * F.get("posteriors", F.lit(j))) for i in range(size) for j in range(size)]
     total, *squares = weighted.agg(F.sum("n_tokens"), *moments).first()
     if not total:
-        return 1.0, []
-    pace = 1 / float(np.linalg.eigvalsh(np.array(squares, float).reshape(size, size) / total).max())
-    rated, history = weighted.select("n_tokens", "posteriors", F.lit(1.0).alias("rate")), []
-    while len(history) < MAX_STEPS:
+        return []
+    scale = np.linalg.pinv(np.array(squares, float).reshape(size, size) / total, rcond=LEAST_SUPPLY, hermitian=True)
+    rated, history, before = weighted.select("n_tokens", "posteriors", F.lit(1.0).alias("rate")), [], None
+    while True:
         sums = rated.agg(*(F.sum(F.col("rate") * s) for s in share)).first()
-        errors = [s / total - t for s, t in zip(sums, targets)]
-        if max(map(abs, errors)) <= tolerance or history and np.allclose(errors, history[-1], rtol=0, atol=tolerance / 1000):
+        errors = np.array(sums, float) / total - list(targets.values())
+        if np.abs(errors).max() <= tolerance:
+            break
+        if before is not None and np.allclose(errors, before, rtol=0, atol=tolerance / 1000):
+            missed = {n: f"{t + e:.4f} instead of {t:.4f}" for (n, t), e in zip(targets.items(), errors) if abs(e) > tolerance}
+            warnings.warn(f"the documents cannot supply the target shares: {missed}", stacklevel=2)
             break
-        history.append(errors)
-        rated = rated.withColumn("rate", _step(F.col("rate"), F.col("posteriors"), [F.lit(e) for e in errors], pace))
+        before = errors
+        history.append((scale @ errors).tolist())
+        rated = rated.withColumn("rate", _step(F.col("rate"), F.col("posteriors"), [F.lit(e) for e in history[-1]]))
         if len(history) % _STEPS_PER_CHECKPOINT == 0:
             rated = rated.checkpoint()
-    return pace, history
+    return history
 
 
-def rates(posteriors: Column, pace: float, history: list[list[float]]) -> Column:
+def rates(posteriors: Column, history: list[list[float]]) -> Column:
     """The rate that the steps of ``fit_rates`` give a document."""
     if not history:
         return F.lit(1.0)
     steps = F.array(*map(_constants, history))
     size = len(history[0])
-    return F.aggregate(steps, F.lit(1.0), lambda r, e: _step(r, posteriors, [F.get(e, F.lit(k)) for k in range(size)], pace))
+    return F.aggregate(steps, F.lit(1.0), lambda r, e: _step(r, posteriors, [F.get(e, F.lit(k)) for k in range(size)]))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], with_text: bool = True) -> DataFrame:
@@ -147,9 +159,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], with_te
     domains = Domains.fit(labelled, names)
     every = classified(docs, domains)
     weighted = every.drop("text").checkpoint()
-    pace, history = fit_rates(weighted, [targets[n] / sum(targets.values()) for n in names])
+    history = fit_rates(weighted, {n: targets[n] / sum(targets.values()) for n in names})
     draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    return (every if with_text else weighted).withColumn("rate", rates(F.col("posteriors"), pace, history)).withColumn(
+    return (every if with_text else weighted).withColumn("rate", rates(F.col("posteriors"), history)).withColumn(
         "copies", F.floor(F.col("rate") + draw).cast("int")
     )
 
