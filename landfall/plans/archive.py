@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.time import CHINA_ZONE, local_text_of
+from landfall.operators.delivery import first_deliveries
 from landfall.session import scratch_path, unique_name
 from landfall.sinks.warehouse import create_table
-from landfall.sources.tables import distinct_records, read_message_stream
+from landfall.sources.tables import read_message_stream
 from landfall.streaming.commit import PROCESS_TIME, CommitPolicy, PartitionCommitter
 
 TOPICS = ("contact_msgs", "mux_msgs", "access_msgs", "order_msgs", "keyed_msgs", "change_msgs")
@@ -30,7 +31,7 @@ def start_archive(messages: DataFrame, table: str, location: str, checkpoint: st
     spark = messages.sparkSession
     create_table(spark, table, COLUMNS, partitions=("topic", "dt", "hr"), location=location)
     committer = PartitionCommitter(spark, table, ["topic", "dt", "hr"], CommitPolicy(PROCESS_TIME, delay_ms=5000), columns=RECORD)
-    rows = distinct_records(messages, ("topic", "partition_id", "record_offset")).withColumnRenamed("record_ts", "arrived_at")
+    rows = first_deliveries(messages, ("topic", "partition_id", "record_offset")).withColumnRenamed("record_ts", "arrived_at")
     arrived = F.col("arrived_at")
     hours = rows.withColumns({"dt": local_text_of(arrived, zone, "yyyy-MM-dd"), "hr": local_text_of(arrived, zone, "HH")})
     return committer.start(hours, checkpoint, trigger), committer

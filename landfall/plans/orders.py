@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import json as J
 from landfall.functions.time import epoch_micros_of_wall_time, parse_wall_time_millis, wall_time_from_micros
+from landfall.operators.delivery import first_deliveries
 from landfall.operators.ordering import with_earlier_max
 from landfall.session import prepare, scratch_path, unique_name
 from landfall.sinks.topics import fixed_partition, position_key, read_topic_folder, to_json_keep_nulls, write_topic_folder
@@ -62,7 +63,7 @@ def start_order_load(messages: DataFrame, table: str, location: str, checkpoint:
                      partition_start=functools.partial(hour_start_ms, zone_offset_hours=0)),
         event_time_col="log_ts", columns=["user_id", "order_amount"],
     )
-    parsed = parse_orders(distinct_records(messages.select("partition_id", "record_offset", "record_value"))).observe(
+    parsed = parse_orders(first_deliveries(messages.select("partition_id", "record_offset", "record_value"))).observe(
         "orders", F.count_if(F.isnull("reject_reason")).alias("landed"), F.count("reject_reason").alias("rejected"))
     return committer.start(parsed.where(F.isnull("reject_reason")), checkpoint, trigger), committer
 

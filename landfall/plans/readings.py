@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import plain_decimal
 from landfall.functions.time import CHINA_ZONE, local_day, local_text_of
+from landfall.operators.delivery import first_deliveries
 from landfall.operators.delimited import (
     SCENARIO_FIELDS, named_id, scenario_event, sensor_reading, vehicle_reading,
 )
@@ -79,7 +80,7 @@ def load_sensor_daily_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     create_table(spark, table, f"{SENSOR_COLUMNS}, dt STRING", partitions=("dt",), location=scratch_path(spark, table))
     committer = PartitionCommitter(spark, table, ["dt"], CommitPolicy(PROCESS_TIME, delay_ms=5000))
     stream = read_message_stream(spark, root, "reading_lines")
-    lines = distinct_records(stream.where(F.col("topic") == "water_sensor_csv"), LINE_KEY)
+    lines = first_deliveries(stream.where(F.col("topic") == "water_sensor_csv"), LINE_KEY)
     rows = accepted_sensor_csv(spark, root, lines=lines).select("id", "ts", "vc", "dt")
     query = (rows.writeStream.foreachBatch(committer.write_batch)
              .option("checkpointLocation", scratch_path(spark, f"{table}_checkpoint"))

@@ -19,11 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import json as J
 from landfall.functions.time import CHINA_ZONE, local_text_of
+from landfall.operators.delivery import first_deliveries
 from landfall.operators.multiplexed import STREAM_KEY, TARGET_KEY, reject_reason, residual_line
 from landfall.operators.registry import registry_streams
 from landfall.sinks import fs
 from landfall.sinks.files import batch_is_written, write_named_parts
-from landfall.sources.tables import distinct_records
 
 
 class RegistryCache:
@@ -84,7 +84,7 @@ def start_multiplexed_landing(
     suffix: str = ".txt",
 ) -> StreamingQuery:
     """Start the multiplexed landing into ``output/target=<dir>/dt=<day>``."""
-    unique = distinct_records(messages)
+    unique = first_deliveries(messages.select("partition_id", "record_offset", "record_value", "record_ts"))
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         version, streams = registry.current()

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.operators.delivery import first_deliveries
 from landfall.sinks.topics import position_key
-from landfall.sources.tables import distinct_records
 
 SOURCE_KEY_HEADER = "source_key"
 
@@ -23,7 +23,7 @@ SOURCE_KEY_HEADER = "source_key"
 def relay_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages as Kafka columns, with their source position."""
     header = F.struct(F.lit(SOURCE_KEY_HEADER).alias("key"), F.col("record_key").cast("binary").alias("value"))
-    return distinct_records(messages).select(
+    return first_deliveries(messages.select("partition_id", "record_offset", "record_key", "record_value")).select(
         "partition_id", "record_offset",
         position_key(F.col("partition_id"), F.col("record_offset")).alias("key"),
         F.col("record_value").alias("value"), F.array(header).alias("headers"),
