@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.json import integer_from_text, parse_object
+from landfall.functions.json import field, field_text, integer_from_text, parse_object, with_parsed_object
 
 # Tables differ in the type of their ids, so an id is read as text first.
 ROW_IMAGE = "struct<id: string, name: string>"
@@ -54,6 +54,30 @@ def parse_changes(msgs: DataFrame, value_col: str = "record_value") -> DataFrame
     )
 
 
+def read_changes(msgs: DataFrame, value_col: str = "record_value") -> DataFrame:
+    """Change events of tables with any columns, one row per envelope.
+
+    Returns ``db``, ``table_name``, ``op``, the row images ``before`` and ``after``
+    as variants, and ``order``, which rises with the source's log. Tombstones
+    and messages that are not envelopes are left out.
+    """
+    parsed = with_parsed_object(msgs.select("partition_id", "record_offset", value_col), value_col, "envelope")
+    envelope = F.col("envelope")
+    images = [F.when(~F.is_variant_null(i), i) for i in (field(envelope, "before"), field(envelope, "after"))]
+
+    def source(name: str, kind: str = "string") -> Column:
+        return F.try_variant_get(envelope, f"$.source.{name}", kind)
+
+    order = F.struct(
+        file_sequence(source("file")).alias("file_seq"), source("pos", "bigint").alias("pos"), "partition_id", "record_offset",
+    )
+    events = parsed.select(
+        source("db").alias("db"), source("table").alias("table_name"), field_text(envelope, "op").alias("op"),
+        images[0].alias("before"), images[1].alias("after"), order.alias("order"),
+    )
+    return events.where(F.col("table_name").isNotNull() & F.col("op").isNotNull())
+
+
 def file_sequence(binlog_file: Column) -> Column:
     """Sequence number of a binlog file: the integer after its last '.'."""
     return F.substring_index(binlog_file, ".", -1).try_cast("bigint")

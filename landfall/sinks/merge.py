@@ -40,7 +40,7 @@ class KeyedTable:
     def stored(self) -> DataFrame | None:
         if not fs.exists(self.spark, f"{self.path}/_commits"):
             return None
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.option("mergeSchema", True).parquet(self.path)
 
     def read(self) -> DataFrame:
         """Current rows: tombstones and storage columns removed."""
@@ -65,8 +65,8 @@ class KeyedTable:
             stored = self.stored()
             if stored is not None:
                 touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-                before = stored.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-                incoming = before.unionByName(incoming)
+                # Columns may be new in this batch, or stored and no longer sent.
+                incoming = stored.where(F.col(BUCKET).isin(touched)).unionByName(incoming, allowMissingColumns=True)
             merged = combine(incoming).withColumn(BUCKET, self.bucket_of())
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
             made_stage = True
