@@ -120,16 +120,17 @@ def land_all(
     value_col: str = "record_value",
     keep: Sequence[str] = ("partition_id", "record_offset"),
     overrides: Mapping[str, Column] | None = None,
-    trailer: Sequence[Column] = (),
+    trailer: Sequence[Column | str] = (),
     zone: str = CHINA_ZONE,
     distinct_by: Sequence[str] = (),
     replace_separator: bool = False,
 ) -> DataFrame:
     """Apply every rule to every record with one JSON parse per record.
 
-    Returns ``keep`` columns plus ``table_name``, ``dt``, ``line`` and
+    Returns ``keep`` columns plus ``rule_id``, ``table_name``, ``dt``, ``line`` and
     ``reject_reason`` (null for a landed line), one row per record and rule.
-    ``overrides`` and ``trailer`` may refer to ``records`` columns.
+    ``overrides`` and ``trailer`` may refer to ``records`` columns. A name in
+    ``trailer`` stands for that override, or for ``null`` in rules that list it.
     ``distinct_by`` names the ``keep`` columns that tell source records apart:
     of redelivered copies one is landed, once for each rule. For
     ``replace_separator`` see :func:`land`.
@@ -143,11 +144,11 @@ def land_all(
     names = sorted({n for r in rules for n in r.columns if n not in overrides})
     key_cols = {n: f"_k{i}" for i, n in enumerate(names)}
     override_cols = {n: f"_o{i}" for i, n in enumerate(sorted(overrides))}
-    trailer_cols = [f"_tr{i}" for i in range(len(trailer))]
+    trailer_cols = {f"_tr{i}": c for i, c in enumerate(trailer) if isinstance(c, Column)}
     parsed = J.with_parsed_object(records.select(
         *keep, F.col(value_col).alias("_value"),
         *[c.alias(override_cols[n]) for n, c in sorted(overrides.items())],
-        *[c.alias(n) for c, n in zip(trailer, trailer_cols)],
+        *[c.alias(n) for n, c in trailer_cols.items()],
     ), "_value", "_obj")
     extracted = parsed.select(
         *keep, "_value", "_obj", *override_cols.values(), *trailer_cols,
@@ -157,7 +158,9 @@ def land_all(
     over = {n: F.col(c) for n, c in override_cols.items()}
     outputs = []
     for i, rule in enumerate(rules):
-        trailer_for_rule = [F.col(c) for c in trailer_cols]
+        trailer_for_rule = [
+            F.col(f"_tr{j}") if isinstance(c, Column) else F.lit("null") if c in rule.columns else over[c] for j, c in enumerate(trailer)
+        ]
         landed = land(F.col("_value"), F.col("_obj"), rule, over, trailer_for_rule, zone, texts=texts,
                       replace_separator=replace_separator)
         outputs.append((rule, landed, i))
@@ -170,6 +173,7 @@ def land_all(
         built = built.dropDuplicates(list(distinct_by))
     per_rule = [
         F.struct(
+            F.lit(rule.rule_id).alias("rule_id"),
             F.lit(rule.sink_table).alias("table_name"),
             F.col(f"_dt{i}").alias("dt"),
             F.when(F.col(f"_why{i}").isNull(), F.col(f"_line{i}")).alias("line"),

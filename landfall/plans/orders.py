@@ -13,6 +13,7 @@ from landfall.functions.time import epoch_micros_of_wall_time, parse_wall_time_m
 from landfall.operators.delivery import first_deliveries
 from landfall.operators.ordering import with_earlier_max
 from landfall.session import prepare, scratch_path, unique_name
+from landfall.sinks.quarantine import Quarantine
 from landfall.sinks.topics import fixed_partition, position_key, read_topic_folder, to_json_keep_nulls, write_topic_folder
 from landfall.sinks.warehouse import create_table
 from landfall.sources.tables import distinct_records, read_message_stream, read_messages
@@ -50,11 +51,12 @@ def accepted_orders(spark: SparkSession, root: str) -> DataFrame:
     return parse_orders(distinct_records(msgs)).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def start_order_load(messages: DataFrame, table: str, location: str, checkpoint: str,
+def start_order_load(messages: DataFrame, table: str, location: str, checkpoint: str, quarantine: Quarantine,
                      trigger: dict | None = None) -> tuple[StreamingQuery, PartitionCommitter]:
     """Load a stream of order messages, stored or live, into an hourly table by order time. An hour is
-    published one minute after the watermark (greatest log time minus 5 s) passes its start. Landed
-    and rejected records of each batch appear in the query's progress as the metrics ``orders``."""
+    published one minute after the watermark (greatest log time minus 5 s) passes its start. Rejected
+    records go to the quarantine; the landed and rejected ones of each batch appear in the query's
+    progress as the metrics ``orders``."""
     spark = prepare(messages.sparkSession)
     create_table(spark, table, ORDER_COLUMNS, partitions=("dt", "hr"), location=location)
     committer = PartitionCommitter(
@@ -63,14 +65,23 @@ def start_order_load(messages: DataFrame, table: str, location: str, checkpoint:
                      partition_start=functools.partial(hour_start_ms, zone_offset_hours=0)),
         event_time_col="log_ts", columns=["user_id", "order_amount"],
     )
-    parsed = parse_orders(first_deliveries(messages.select("partition_id", "record_offset", "record_value"))).observe(
+    unique = first_deliveries(messages.select("partition_id", "record_offset", "record_value"))
+    parsed = parse_orders(unique.withColumn("content", F.col("record_value"))).observe(
         "orders", F.count_if(F.isnull("reject_reason")).alias("landed"), F.count("reject_reason").alias("rejected"))
-    return committer.start(parsed.where(F.isnull("reject_reason")), checkpoint, trigger), committer
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        source = position_key(F.col("partition_id"), F.col("record_offset"))
+        with quarantine.landed(batch, "load_order_log_hourly", source, F.col("content"), batch_id=batch_id) as rows:
+            committer.write_batch(rows, batch_id)
 
-def load_order_log(spark: SparkSession, root: str, table: str, location: str, checkpoint: str) -> PartitionCommitter:
+    return (parsed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start()), committer
+
+
+def load_order_log(spark: SparkSession, root: str, table: str, location: str, checkpoint: str,
+                   quarantine: Quarantine) -> PartitionCommitter:
     """Load the whole stored order topic into an hourly table and publish every hour."""
-    query, committer = start_order_load(read_message_stream(spark, root, "order_msgs"), table, location, checkpoint)
+    query, committer = start_order_load(read_message_stream(spark, root, "order_msgs"), table, location, checkpoint, quarantine)
     query.awaitTermination()
     committer.flush()
     return committer
@@ -79,7 +90,8 @@ def load_order_log(spark: SparkSession, root: str, table: str, location: str, ch
 def load_order_log_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The hourly order table after loading the whole topic, read back."""
     table = unique_name("order_log")
-    load_order_log(spark, root, table, scratch_path(spark, table), scratch_path(spark, f"{table}_checkpoint"))
+    load_order_log(spark, root, table, scratch_path(spark, table), scratch_path(spark, f"{table}_checkpoint"),
+                   Quarantine(spark, scratch_path(spark, "order_rejects")))
     return spark.table(table)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.text import plain_decimal
 from landfall.functions.time import CHINA_ZONE, local_day, local_text_of
@@ -14,6 +17,8 @@ from landfall.operators.delimited import (
 from landfall.operators.ordering import with_earlier_max
 from landfall.session import scratch_path, unique_name
 from landfall.sinks.files import overwrite_single_text_file, read_lines_exact, write_named_parts
+from landfall.sinks.quarantine import Quarantine
+from landfall.sinks.topics import position_key
 from landfall.sinks.warehouse import create_table, insert_by_position, insert_into_partition
 from landfall.sources.tables import distinct_records, read_message_stream, read_table
 from landfall.streaming.commit import PROCESS_TIME, CommitPolicy, PartitionCommitter
@@ -97,23 +102,43 @@ def sensor_partition_commit_by_arrival(spark: SparkSession, root: str) -> DataFr
     return per_day.select("dt", "first_written", (F.col("first_written") + F.expr("INTERVAL 5 SECONDS")).alias("due_at"), "row_count")
 
 
+def accepted_lines(quarantine: Quarantine, job: str, parsed: DataFrame, batch_id: int = 0) -> AbstractContextManager[DataFrame]:
+    """Rows of parsed lines for a ``with`` block; rejected lines go to the quarantine.
+
+    ``parsed`` has the position and the ``line`` of each row beside its fields.
+    """
+    source = position_key(F.col("partition_id"), F.col("record_offset"))
+    return quarantine.landed(parsed, job, source, F.col("line"), batch_id=batch_id)
+
+
+def load_scenario_events(spark: SparkSession, root: str, table: str, location: str, quarantine: Quarantine) -> None:
+    """Load 17-field scenario events into an external table at ``location``."""
+    columns = ", ".join(f"`{n}` STRING" for n in SCENARIO_FIELDS)
+    create_table(spark, table, columns, location=location, comment="Scenario events, 17 text fields")
+    parsed = topic_lines(spark, root, "scenario_txt").select("partition_id", "record_offset", "line", *scenario_event(F.col("line")))
+    with accepted_lines(quarantine, "load_scenario_events_table", parsed) as rows:
+        insert_by_position(rows.select(*SCENARIO_FIELDS), table)
+
+
 def load_scenario_events_table(spark: SparkSession, root: str) -> DataFrame:
     """Load 17-field scenario events into an external table with a comment, read back."""
     table = unique_name("scenario_events")
-    columns = ", ".join(f"`{n}` STRING" for n in SCENARIO_FIELDS)
-    create_table(spark, table, columns, location=scratch_path(spark, table), comment="Scenario events, 17 text fields")
-    lines = topic_lines(spark, root, "scenario_txt")
-    observed = Observation("scenario_load")
-    parsed = lines.select(*scenario_event(F.col("line"))).observe(observed, F.count(F.col("reject_reason")).alias("rejected"))
-    insert_by_position(parsed.where(F.col("reject_reason").isNull()).select(*SCENARIO_FIELDS), table)
+    load_scenario_events(spark, root, table, scratch_path(spark, table), Quarantine(spark, scratch_path(spark, "scenario_rejects")))
     return spark.table(table)
 
 
+def load_named_ids(spark: SparkSession, root: str, path: str, quarantine: Quarantine) -> None:
+    """Write comma-separated id and name lines as typed rows to ``path``, honouring CSV quoting."""
+    parsed = topic_lines(spark, root, "named_ids_csv").select("partition_id", "record_offset", "line", *named_id(F.col("line")))
+    with accepted_lines(quarantine, "named_ids_csv_table", parsed) as rows:
+        rows.drop("line", "reject_reason").write.parquet(path)
+
+
 def named_ids_csv_table(spark: SparkSession, root: str) -> DataFrame:
     """Comma-separated id and name lines as typed rows, honouring CSV quoting."""
-    lines = topic_lines(spark, root, "named_ids_csv")
-    parsed = lines.select("partition_id", "record_offset", *named_id(F.col("line")))
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    path = scratch_path(spark, "named_ids")
+    load_named_ids(spark, root, path, Quarantine(spark, scratch_path(spark, "named_id_rejects")))
+    return spark.read.parquet(path)
 
 
 def named_ids_fixed_partition(spark: SparkSession, root: str, dt: str = "2025-03-10", hr: str = "00") -> DataFrame:
@@ -127,7 +152,7 @@ def named_ids_fixed_partition(spark: SparkSession, root: str, dt: str = "2025-03
 
 def parsed_vehicles(spark: SparkSession, root: str) -> DataFrame:
     lines = topic_lines(spark, root, "vehicle_txt")
-    return lines.select("partition_id", "record_offset", "record_ts", *vehicle_reading(F.col("line")))
+    return lines.select("partition_id", "record_offset", "record_ts", "line", *vehicle_reading(F.col("line")))
 
 
 def vehicle_lines(readings: DataFrame, zone: str = CHINA_ZONE) -> DataFrame:
@@ -139,11 +164,25 @@ def vehicle_lines(readings: DataFrame, zone: str = CHINA_ZONE) -> DataFrame:
     )
 
 
+def start_vehicle_files(lines: DataFrame, output: str, checkpoint: str, quarantine: Quarantine, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of vehicle lines to daily folders, in named, size-capped files; rejected lines go to the quarantine."""
+    unique = first_deliveries(lines.where(F.col("topic") == "vehicle_txt"), LINE_KEY)
+    parsed = unique.select("partition_id", "record_offset", "record_ts", "line", *vehicle_reading(F.col("line")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with accepted_lines(quarantine, "reformat_vehicle_daily_files", batch, batch_id) as rows:
+            write_named_parts(batch.sparkSession, vehicle_lines(rows), output, batch_id, prefix=VEHICLE_FILE_PREFIX,
+                              suffix=VEHICLE_FILE_SUFFIX, max_records_per_file=VEHICLE_RECORDS_PER_FILE, rebalance=False)
+
+    return (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
 def reformat_vehicle_daily_files(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle readings as comma-separated lines in daily folders, in named, size-capped files."""
     target = scratch_path(spark, "vehicle_daily")
-    write_named_parts(spark, vehicle_lines(parsed_vehicles(spark, root)), target, batch_id=0,
-                      prefix=VEHICLE_FILE_PREFIX, suffix=VEHICLE_FILE_SUFFIX, max_records_per_file=VEHICLE_RECORDS_PER_FILE)
+    start_vehicle_files(read_message_stream(spark, root, "reading_lines"), target, scratch_path(spark, "vehicle_daily_checkpoint"),
+                        Quarantine(spark, scratch_path(spark, "vehicle_rejects"))).awaitTermination()
     return read_lines_exact(spark, target)
 
 
