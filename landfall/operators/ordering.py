@@ -4,8 +4,9 @@ Watermarks and lateness rules compare each record with the greatest event
 time of all records that arrived before it. A window over the whole input
 would run in one task, so the arrival order is cut into time slices of the
 arrival clock: each slice computes its own running maximum in parallel, and a
-small table of per-slice maxima (one row per slice, bounded by the time span
-of the input, not its size) carries the maximum of all earlier slices.
+small table of per-slice maxima carries the maximum of all earlier slices. Busy
+slices are cut further by their number of records, so a burst is spread over
+many tasks and the small table has a row for some hundred thousand records.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.session import scratch_path
+
 SLICE_SECONDS = 60
+SLICE_RECORDS = 200_000
 
 
 def arrival_slice(arrival_ts: Column, slice_seconds: int = SLICE_SECONDS) -> Column:
@@ -30,15 +34,33 @@ def with_earlier_max(
     out_col: str,
     inclusive: bool = False,
     slice_seconds: int = SLICE_SECONDS,
+    slice_records: int = SLICE_RECORDS,
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over records before each one in arrival order.
 
     ``order_cols`` define the arrival order and must start with the arrival
     timestamp. With ``inclusive`` the record itself counts. Null values are
     ignored; the result is null when no earlier record has a value.
+
+    The rows are read several times, so they are first written below the checkpoint
+    folder, unless ``stored`` says that they come from a table as they are. That way messages are parsed once.
     """
-    first = order_cols[0]
-    sliced = df.withColumn("_slice", arrival_slice(F.col(first), slice_seconds))
+    if not stored:
+        path = scratch_path(df.sparkSession, "arrivals")
+        df.write.parquet(path)
+        df = df.sparkSession.read.schema(df.schema).parquet(path)
+    arrival, width = F.unix_micros(F.col(order_cols[0])), slice_seconds * 1_000_000
+    coarse = arrival_slice(F.col(order_cols[0]), slice_seconds)
+    busy = (
+        df.groupBy(coarse.alias("_coarse")).agg(F.ceil(F.count("*") / slice_records).alias("_cuts"))
+        .where("_cuts > 1")
+    )
+    part = F.floor(F.pmod(arrival, F.lit(width)) * F.coalesce("_cuts", F.lit(1)) / width)
+    sliced = (
+        df.withColumn("_coarse", coarse).join(busy, "_coarse", "left")
+        .withColumn("_slice", F.struct("_coarse", part.alias("part"))).drop("_coarse", "_cuts")
+    )
     per_slice = sliced.groupBy("_slice").agg(F.max(value_col).alias("_slice_max"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("_slice", F.max("_slice_max").over(before).alias("_carry"))

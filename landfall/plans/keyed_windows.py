@@ -3,6 +3,8 @@ and the streaming form that emits window updates."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.functions import json as J
 from landfall.operators.lateness import still_open, too_late_for_all, window_starts
 from landfall.operators.ordering import with_earlier_max
+from landfall.operators.panes import Mergeable, distinct, greatest, least, number, sliding_aggregates, total
 from landfall.session import prepare, scratch_path
 from landfall.sinks import fs
 from landfall.sources.tables import distinct_records, read_message_stream, read_messages
@@ -39,12 +42,16 @@ def keyed_events(spark: SparkSession, root: str) -> DataFrame:
 
 def counted_windows(events: DataFrame, size_ms: int, slide_ms: int, lateness_ms: int) -> DataFrame:
     """Counts per window and id of the records each window still accepted."""
-    per_window = events.select("id", "max_earlier_ts", F.explode(window_starts(F.col("ts"), size_ms, slide_ms)).alias("_start"))
-    counted = per_window.where(still_open(F.col("_start"), size_ms, lateness_ms, F.col("max_earlier_ts")))
-    out = counted.groupBy("_start", "id").agg(F.count("*").alias("count"))
+    return aggregated_windows(events, size_ms, slide_ms, lateness_ms, {"count": number()})
+
+
+def aggregated_windows(events: DataFrame, size_ms: int, slide_ms: int, lateness_ms: int, aggs: Mapping[str, Mergeable]) -> DataFrame:
+    """Aggregates per window and id over the records each window still accepted."""
+    out = sliding_aggregates(events, "ts", ["id"], size_ms, slide_ms, aggs,
+                             lambda start: still_open(start, size_ms, lateness_ms, F.col("max_earlier_ts")))
     return out.select(
-        F.timestamp_millis(F.col("_start")).alias("window_start"),
-        F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"), "id", "count",
+        F.timestamp_millis(F.col("window_start_ms")).alias("window_start"),
+        F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"), "id", *aggs,
     )
 
 
@@ -53,6 +60,15 @@ def sliding_keyed_counts(spark: SparkSession, root: str) -> DataFrame:
     return counted_windows(keyed_events(spark, root), SIZE_MS, SLIDE_MS, LATENESS_MS)
 
 
+def sliding_keyed_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How late the records of each id arrive, in milliseconds, over the windows of the sliding counts."""
+    delay = F.unix_millis("record_ts") - F.col("ts")
+    return aggregated_windows(keyed_events(spark, root), SIZE_MS, SLIDE_MS, LATENESS_MS, {
+        "count": number(), "total_delay": total(delay), "min_delay": least(delay), "max_delay": greatest(delay),
+        "distinct_times": distinct(F.col("ts")),
+    })
+
+
 def keyed_tumbling_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts in 30 s tumbling windows, zero-delay watermark, 2 s allowed lateness."""
     return counted_windows(keyed_events(spark, root), SIZE_MS, SIZE_MS, LATENESS_MS).drop("window_end")
@@ -77,19 +93,18 @@ def start_keyed_window_updates(events: DataFrame, sink_path: str, checkpoint: st
 
     The watermark delay equals the allowed lateness, so a window keeps
     accepting records until the greatest event time passes its end plus 2 s.
-    Updates are appended with their batch id to a Parquet folder.
+    Each batch writes its updates to its own ``batch_id`` folder, which a replay replaces.
     """
     timed = events.withColumn("event_time", F.timestamp_millis(F.col("ts")))
     counts = (timed.withWatermark("event_time", f"{LATENESS_MS // 1000} seconds")
               .groupBy(F.window("event_time", f"{SIZE_MS // 1000} seconds", f"{SLIDE_MS // 1000} seconds"), "id")
               .count())
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(F.lit(batch_id).alias("batch_id"), F.col("window.start").alias("window_start"),
-                           F.col("window.end").alias("window_end"), "id", "count")
-        out.write.mode("append").partitionBy("batch_id").parquet(sink_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "id", "count")
+        out.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
 
-    return (counts.writeStream.outputMode("update").foreachBatch(append)
+    return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -121,7 +136,7 @@ def start_counted_or_late(messages: DataFrame, output: str, checkpoint: str, tri
         typed = f"{output}/events/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(typed)
         events = spark.read.schema(batch.schema).parquet(typed)
-        marked = with_earlier_max(events, "ts", ARRIVAL_ORDER, "_max").withColumn("_max", F.greatest("_max", F.lit(carried)))
+        marked = with_earlier_max(events, "ts", ARRIVAL_ORDER, "_max", stored=True).withColumn("_max", F.greatest("_max", F.lit(carried)))
         earlier = F.when(F.col("_max") > NO_EARLIER_TS, F.col("_max"))
         counted = F.filter(window_starts(F.col("ts"), SIZE_MS, SLIDE_MS), lambda s: still_open(s, SIZE_MS, LATENESS_MS, earlier))
         records = f"{output}/records/batch_id={batch_id}"

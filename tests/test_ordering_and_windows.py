@@ -4,11 +4,13 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.lateness import still_open, too_late_for_all, window_starts
 from landfall.operators.offsets import offset_gaps
 from landfall.operators.ordering import with_earlier_max
+from landfall.operators.panes import distinct, greatest, least, number, sliding_aggregates, total
 from landfall.operators.words import running_counts
 
 T0 = dt.datetime(2025, 3, 3)
@@ -24,10 +26,11 @@ def arrivals(n, seed):
     return rows
 
 
-def test_earlier_max_matches_brute_force(spark):
+@pytest.mark.parametrize("slices", [{}, {"slice_seconds": 3600, "slice_records": 3}])
+def test_earlier_max_matches_brute_force(spark, slices):
     rows = arrivals(600, 7)
     df = spark.createDataFrame(rows, "record_ts timestamp, partition_id int, record_offset bigint, v bigint")
-    got = {r["record_offset"]: r["m"] for r in with_earlier_max(df, "v", ["record_ts", "partition_id", "record_offset"], "m").collect()}
+    got = {r["record_offset"]: r["m"] for r in with_earlier_max(df, "v", ["record_ts", "partition_id", "record_offset"], "m", **slices).collect()}
     ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
     best, expected = None, {}
     for ts, pid, off, v in ordered:
@@ -54,6 +57,24 @@ def test_late_cases(spark):
     assert late == {5}
 
 
+@pytest.mark.parametrize(("size", "slide"), [(30, 10), (25, 10), (10, 10), (10, 25)])
+def test_sliding_aggregates_match_brute_force(spark, size, slide):
+    rnd = random.Random(size + slide)
+    rows = [(rnd.choice("aab"), rnd.choice([None, rnd.randint(-200, 200)]), rnd.choice([None, rnd.randint(-9, 9)])) for _ in range(400)]
+    aggs = {"n": number(), "sum": total(F.col("v")), "min": least(F.col("v")), "max": greatest(F.col("v")), "kinds": distinct(F.col("v"))}
+    events = spark.createDataFrame(rows, "key string, ts long, v long")
+    # A record counts only in windows that start after ten times its value.
+    got = sliding_aggregates(events, "ts", ["key"], size, slide, aggs, lambda start: start > 10 * F.col("v"))
+    windows = defaultdict(list)
+    for key, ts, v in rows:
+        for start in range(-300, 300):
+            if ts is not None and v is not None and start * slide <= ts < start * slide + size and start * slide > 10 * v:
+                windows[key, start * slide].append(v)
+    assert {(r.key, r.window_start_ms): tuple(r)[2:] for r in got.collect()} == {
+        w: (len(v), sum(v), min(v), max(v), len(set(v))) for w, v in windows.items()
+    }
+
+
 def test_offset_gaps_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []
