@@ -16,6 +16,7 @@ from landfall.functions.time import CHINA_ZONE, local_text_of, utc_hour
 from landfall.operators.landing import LandingRule, land_all, rules_from
 from landfall.session import prepare, scratch_path
 from landfall.sinks.files import read_routed_text, write_routed_text
+from landfall.sinks.sized_files import write_sized_text
 from landfall.sources.config import one_rule, routing_rules, with_camel_case_columns
 from landfall.sources.tables import read_messages
 
@@ -81,6 +82,16 @@ def land_contact_json(spark: SparkSession, root: str) -> DataFrame:
     return read_routed_text(spark, output)
 
 
+def land_contacts_in_sized_files(spark: SparkSession, root: str, max_bytes: int = 1 << 20) -> DataFrame:
+    """The flagship landing in files that roll over at ``max_bytes``, read back with each line's file name."""
+    prepare(spark)
+    output = scratch_path(spark, "land_contacts_in_sized_files")
+    landed = landed_contacts(spark, root, contact_rules(spark, root, FLAGSHIP_RULE))
+    write_sized_text(landed.where(F.col("reject_reason").isNull()), output, max_bytes, ("table_name", "dt"))
+    files = spark.read.schema("line string, table_name string, dt string").text(output)
+    return files.select("table_name", "dt", F.col("_metadata.file_name").alias("file"), "line")
+
+
 def land_contact_all_rules(spark: SparkSession, root: str) -> DataFrame:
     """Fan the contact topic out to every rule that reads it, one table per rule."""
     output = scratch_path(spark, "land_contact_all_rules")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.text import plain_decimal
-from landfall.functions.time import CHINA_ZONE, local_day, local_text_of
+from landfall.functions.time import CHINA_ZONE, local_day, local_text_of, processing_time
 from landfall.operators.delivery import first_deliveries
 from landfall.operators.delimited import (
     SCENARIO_FIELDS, named_id, scenario_event, sensor_reading, vehicle_reading,
@@ -19,9 +19,10 @@ from landfall.session import scratch_path, unique_name
 from landfall.sinks.files import overwrite_single_text_file, read_lines_exact, write_named_parts
 from landfall.sinks.quarantine import Quarantine
 from landfall.sinks.topics import position_key
-from landfall.sinks.warehouse import create_table, insert_by_position, insert_into_partition
+from landfall.sinks.warehouse import as_view, create_table, insert_by_position, insert_into_partition
 from landfall.sources.tables import distinct_records, read_message_stream, read_table
 from landfall.streaming.commit import PROCESS_TIME, CommitPolicy, PartitionCommitter
+from landfall.streaming.tables import read_current_result, start_current_result
 
 LINE_KEY = ("topic", "partition_id", "record_offset")
 SENSOR_COLUMNS = "id STRING, ts BIGINT, vc INT"
@@ -221,6 +222,38 @@ def reading_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return union.where(F.col("reason").isNotNull()).groupBy("topic", "reason").agg(F.count("*").alias("lines"))
 
 
+ARRIVALS_BY_HOUR = """
+SELECT timestamp_seconds(unix_seconds(event_time) DIV 3600 * 3600) AS event_hour,
+       timestamp_seconds(unix_seconds(processing_time) DIV 3600 * 3600) AS arrival_hour,
+       count(*) AS readings, CAST(size(collect_set(id)) AS BIGINT) AS sensors, max(vc) AS max_vc
+FROM {view} GROUP BY 1, 2
+"""
+YEAR_10000_MS = 253_402_300_800_000
+
+
+def live_sensor_view(lines: DataFrame, name: str, clock: Column | None = None, lateness: str | None = None) -> DataFrame:
+    """Offer a stream of comma-separated sensor lines to SQL as the view ``name``.
+
+    It has one row per accepted reading: ``id``, ``ts``, ``vc``, ``event_time`` (``ts`` as a time) and
+    ``processing_time`` (the wall clock, or ``clock`` in a replay). Readings timed before 1970 or after the
+    year 9999 are left out. With ``lateness`` windows over the event time close, and later readings are dropped.
+    """
+    unique = distinct_records(lines.where(F.col("topic") == "water_sensor_csv"), LINE_KEY)
+    parsed = unique.select("record_ts", *sensor_reading(F.col("line"), ","))
+    timed = parsed.where(F.col("reject_reason").isNull() & (F.col("ts") >= 0) & (F.col("ts") < YEAR_10000_MS))
+    view = timed.select("id", "ts", "vc", F.timestamp_millis("ts").alias("event_time"), processing_time(clock).alias("processing_time"))
+    return as_view(view, name) if lateness is None else as_view(view, name, "event_time", lateness)
+
+
+def query_live_sensor_view(spark: SparkSession, root: str) -> DataFrame:
+    """When the readings of each hour arrived, asked in SQL over the live view, after the whole stored topic."""
+    view = unique_name("live_sensors")
+    live_sensor_view(read_message_stream(spark, root, "reading_lines"), view, clock=F.col("record_ts"))
+    output = scratch_path(spark, view)
+    start_current_result(spark.sql(ARRIVALS_BY_HOUR.format(view=view)), output, scratch_path(spark, f"{view}_checkpoint")).awaitTermination()
+    return read_current_result(spark, output)
+
+
 def city_product_daily_files(spark: SparkSession, root: str, zone: str = CHINA_ZONE) -> DataFrame:
     """City-product lines appended unchanged to daily files with a chosen prefix and suffix."""
     lines = topic_lines(spark, root, "city_product_csv").where(F.col("line").isNotNull())
