@@ -51,20 +51,16 @@ def anchored(values: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     new = np.flatnonzero(np.append(True, place[at][1:] != place[at][:-1])[:len(at)])
     return hashes[place[at[new]]].view(np.int64), at[new], np.diff(np.append(new, len(at)))
 
+#: Leaves rows out of a batch.
+Picker = Callable[[pa.RecordBatch], pa.RecordBatch]
 
-def _shared_anchors(docs: DataFrame, read: Reader, window: int, gram: int) -> np.ndarray:
-    """A filter of the anchors that stand at two places or more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
-            _, _, _, values, offsets = read(batch.column("text"))
-            anchors, counts = np.unique(anchored(values, offsets, window, gram)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(counts)], ["anchor", "n"])
 
-    bit = F.col("anchor").bitwiseAND(FILTER_BITS - 1)
+def bit_filter(keys: DataFrame) -> np.ndarray:
+    """A filter of the 64-bit values in the column ``key``: ``hits`` finds all of them, and a few others."""
+    bit = F.col("key").bitwiseAND(FILTER_BITS - 1)
     words = (
-        docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-        .groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("set"))
+        keys.groupBy(F.shiftright(bit, 6).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("set"))
         .select(F.col("word").cast("int"), "set").toArrow()
     )
     found = np.zeros(FILTER_BITS // 64, np.int64)
@@ -72,21 +68,37 @@ def _shared_anchors(docs: DataFrame, read: Reader, window: int, gram: int) -> np
     return found
 
 
-def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, gram: int) -> DataFrame:
-    """``id``, ``packed`` and ``spans`` for each row of ``docs`` (``id``, ``version``, ``text``).
+def hits(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which values may be in a filter."""
+    bit = keys & (FILTER_BITS - 1)
+    return (found[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
-    ``spans`` has the first and last starts of windows that repeat an earlier
-    text. ``packed`` is the compressed text, for ``unpacked``: whole texts are
-    most of what is shuffled.
+
+def _shared_anchors(docs: DataFrame, read: Reader, window: int, gram: int, pick: Picker) -> np.ndarray:
+    """A filter of the anchors that stand at two places or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(map(pick, batches), limit=SLICE_BYTES):
+            _, _, _, values, offsets = read(batch.column("text"))
+            anchors, counts = np.unique(anchored(values, offsets, window, gram)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(counts)], ["anchor", "n"])
+
+    anchors = docs.mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return bit_filter(anchors.filter("n > 1").select(F.col("anchor").alias("key")))
+
+
+def spans_of(docs: DataFrame, read: Reader, index: Indexer, window: int, gram: int, pick: Picker = lambda batch: batch) -> DataFrame:
+    """``id``, ``version`` and ``spans`` of the rows of ``docs`` (``id``, ``version``, ``text``) with windows that repeat an earlier text.
+
+    ``spans`` has the first and last starts of these windows. ``pick`` may leave rows out.
     """
-    shared = _shared_anchors(docs, read, window, gram)
+    shared = _shared_anchors(docs, read, window, gram, pick)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(map(pick, batches), limit=SLICE_BYTES):
             data, starts, ends, values, offsets = read(batch.column("text"))
             anchors, first, count = anchored(values, offsets, window, gram)
-            bit = anchors & (FILTER_BITS - 1)
-            known = (shared[bit >> 6] >> (bit & 63) & 1).astype(bool)
+            known = hits(shared, anchors)
             anchors, first, count = anchors[known], first[known], count[known]
             row = np.searchsorted(offsets, first, "right") - 1
             text = data.tobytes()
@@ -124,7 +136,7 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
         .mapInArrow(indexes, "anchor long, key long, spans array<struct<first long, last long, least long>>").filter(F.size("spans") > 0)
     )
     place = F.col("place")
-    spans = (
+    return (
         passages.select("id", "version", "place", "anchor", "key").join(found, ["anchor", "key"])
         .select("id", "version", F.transform(
             F.filter("spans", lambda s: s["least"] < F.col("id")),
@@ -134,9 +146,16 @@ def repeated_spans(docs: DataFrame, read: Reader, index: Indexer, window: int, g
         .groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
 
+
+def with_texts(docs: DataFrame, spans: DataFrame, pick: Picker = lambda batch: batch) -> DataFrame:
+    """``id``, ``packed`` and ``spans`` for each row of ``docs`` that ``pick`` leaves in; ``spans`` is null where there are none.
+
+    ``packed`` is the compressed text, for ``unpacked``: whole texts are most of what is shuffled.
+    """
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ZstdCompressor(level=3)
-        for batch in slices(batches):
+        for batch in slices(map(pick, batches)):
             texts = [codec.compress(t.as_py() or b"") for t in batch.column("text").cast(pa.large_binary())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), pa.array(texts, pa.binary())], ["id", "version", "packed"])
 

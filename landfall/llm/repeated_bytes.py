@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landfall.llm.arrow_text import utf8
-from landfall.llm.passages import covered, in_batches, repeated_spans, unpacked
+from landfall.llm.passages import covered, in_batches, spans_of, unpacked, with_texts
 from landfall.llm.suffix_array import suffix_array
 
 WINDOW_BYTES = 200
@@ -71,7 +71,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, anchor: i
             runs = (np.diff(gone.astype(np.int8), prepend=0) > 0).sum()
             yield id_, len(data), int(gone.sum()), int(runs), data[~gone].tobytes()
 
-    cleaned = repeated_spans(rows, _read, _elsewhere(window), window, anchor).mapInArrow(
+    cleaned = with_texts(rows, spans_of(rows, _read, _elsewhere(window), window, anchor)).mapInArrow(
         lambda batches: in_batches(clean(batches), schema), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return cleaned.select(F.nullif("id", F.lit(_LAST_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")

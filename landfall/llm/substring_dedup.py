@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landfall.llm.arrow_text import span_hashes, utf8, words
+from landfall.llm.arrow_text import slices, span_hashes, utf8, words
 from landfall.llm.fm_index import FmIndex
-from landfall.llm.passages import covered, in_batches, repeated_spans, unpacked
+from landfall.llm.passages import bit_filter, covered, hits, in_batches, spans_of, unpacked, with_texts
+from landfall.session import scratch_path
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
@@ -68,11 +69,43 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
     document with a smaller id; the input decides, not what is left of it. A
     document without an id comes after all others. Null texts have no words.
     Only ``doc_id`` and ``text`` are read; rows that repeat an id keep a row each.
+
+    Only the first document of each text is searched, since its copies lose every window they
+    have, and only texts that have something to lose are shuffled. Two filters
+    of fixed size tell these apart; their mistakes cost work and never change a result.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("version"), "text")
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.xxhash64("text").alias("version"), "text",
+    ).select("*", F.xxhash64("id", digest).alias("key"))
+    firsts = bit_filter(rows.groupBy(digest.alias("digest")).agg(F.min("id").alias("id")).select(F.xxhash64("id", "digest").alias("key")))
+
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column("key").to_numpy()
+
+    def first_of_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(hits(firsts, keys(batch))))
+
+    path = scratch_path(docs.sparkSession, "repeated-words")
+    spans_of(rows, _read, _earlier(window), window, anchor, first_of_text).write.parquet(path)
+    spans = docs.sparkSession.read.parquet(path)
+    touched = bit_filter(spans.select(F.xxhash64("id", "version").alias("key")))
+    rows = rows.withColumn("span_key", F.xxhash64("id", "version"))
+
+    def has_spans(batch: pa.RecordBatch) -> np.ndarray:
+        return hits(firsts, keys(batch)) & hits(touched, batch.column("span_key").to_numpy())
 
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
+    def leave(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in slices(batches):
+            rest = batch.filter(pa.array(~has_spans(batch)))
+            copies = ~hits(firsts, keys(rest))
+            for id_, text, copy in zip(rest.column("id").to_pylist(), rest.column("text").cast(pa.large_binary()), copies.tolist()):
+                found = (text.as_py() or b"").split()
+                gone = copy and len(found) >= window
+                yield id_, len(found), len(found) if gone else 0, "" if gone else b" ".join(found).decode()
+
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for id_, text, spans in unpacked(batches):
             found = text.split()
@@ -80,8 +113,10 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, anchor: i
             kept = [w for w, g in zip(found, gone.tolist()) if not g] if gone.any() else found
             yield id_, len(found), int(gone.sum()), b" ".join(kept).decode()
 
-    cleaned = repeated_spans(rows, _read, _earlier(window), window, anchor).mapInArrow(
-        lambda batches: in_batches(clean(batches), schema), "id long, n_words long, n_removed long, text string"
+    output = "id long, n_words long, n_removed long, text string"
+    searched = with_texts(rows, spans, lambda batch: batch.filter(pa.array(has_spans(batch))))
+    cleaned = searched.mapInArrow(lambda batches: in_batches(clean(batches), schema), output).union(
+        rows.mapInArrow(lambda batches: in_batches(leave(batches), schema), output)
     )
     return cleaned.select(F.nullif("id", F.lit(_LAST_ID)).alias("doc_id"), "n_words", "n_removed", "text")
 
