@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ _SPACE = re.compile(r"\s+")
 
 #: Elements whose inside is never text of the page.
 _HIDDEN = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "button"}
+#: Those of them that hold no elements, so that everything up to their end tag, or to the end of the page, is theirs.
+_RAW = {"script", "style", "title", "iframe", "textarea"}
 #: Elements that stand inside a line of text; all others end a block.
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time "
@@ -35,11 +37,14 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "dialog"}
 _CONTENT_TAGS = {"article", "main"}
 _BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|disqus|footer|header|masthead|menu\w*|nav\w*|newsletter|"
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumb\w*|comment\w*|consent|cookie\w*|disqus|footer|menu\w*|nav\w*|newsletter|"
     r"notice|pagination|popup|promo\w*|related|respond|share|sharing|sidebar\w*|social|sponsor\w*|subscribe|toolbar|widget\w*)(?:$|[\s_-])",
     re.I,
 )
 
+#: Names of page headers; in an article they name its own title.
+_HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+
 #: Classifier weights, in hundredths; above zero speaks for content.
 BIAS, IN_ARTICLE, IN_BOILERPLATE, ALL_LINKS, LONG, SENTENCE = -40, 400, -1600, -500, 150, 80
 #: Cost of a label change between neighbours, and between blocks of one parent.
@@ -57,15 +62,42 @@ class Block:
     heading: bool
 
 
-def blocks(html: str) -> Iterator[Block]:
+def blocks(html: str) -> list[Block]:
     """Text blocks of a page in page order, with character references decoded and white space made one space.
 
-    Elements that are never closed end with their parent.
+    Elements that are never closed end with their parent. Elements are marked as
+    boilerplate by their tag or name, with all that they hold. A marked element around
+    the page's article and over half of its text, such as a form around the whole
+    page or a wrapper named after the sidebar in it, is no boilerplate.
+    """
+    marks, landmarks = [0], {}
+    found = list(_marked_blocks(html, marks, landmarks))
+    sizes = [0] * len(marks)
+    for block in found:
+        sizes[block.boilerplate] += len(block.text)
+    for i in range(len(marks) - 1, 0, -1):
+        sizes[marks[i]] += sizes[i]
+    around, mark = set(), next((landmarks[rank] for rank in sorted(landmarks)), 0)
+    while mark:
+        around.add(mark)
+        mark = marks[mark]
+    bad = [False] * len(marks)
+    for i in range(1, len(marks)):
+        bad[i] = bad[marks[i]] or not (i in around and 2 * sizes[i] > sizes[0])
+    return [replace(block, boilerplate=bad[block.boilerplate]) for block in found]
+
+
+def _marked_blocks(html: str, marks: list[int], landmarks: dict[int, int]) -> Iterator[Block]:
+    """Blocks whose ``boilerplate`` is the number of the innermost marked element around them, or 0.
+
+    ``marks`` gets the number around each marked element. ``landmarks`` gets that around
+    the first article (0), the first title (1) and the first paragraph (2).
     """
-    stack = [("", False, False, 0)]
+    stack = [("", False, 0, 0)]
     parts: list[str] = []
     linked = links = parents = depth = at = 0
-    heading = False
+    heading = hidden = False
+    unclosed: set[str] = set()
 
     def flush() -> Iterator[Block]:
         nonlocal linked, links
@@ -78,6 +110,8 @@ def blocks(html: str) -> Iterator[Block]:
 
     def take(text: str) -> None:
         nonlocal linked
+        if hidden:
+            return
         parts.append(text)
         if depth:
             linked += len(text.strip())
@@ -89,7 +123,16 @@ def blocks(html: str) -> Iterator[Block]:
         if not name:
             continue
         if name in _HIDDEN and not closing:
-            if not token[3].endswith("/"):
+            if name not in _RAW and name != "head":
+                # Without an end tag of its own, such an element hides the text up to the next block.
+                tag = None if name in unclosed or token[3].endswith("/") else re.compile(rf"<(/?){name}\b[^>]*>", re.I).search(html, at)
+                if tag and tag[1]:
+                    at = tag.end()
+                elif not token[3].endswith("/"):
+                    hidden = True
+                    if not tag:
+                        unclosed.add(name)
+            elif not token[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
                 body = re.compile(r"<body\b", re.I).search(html, at) if name == "head" else None
                 at = end.end() if end else body.start() if body else len(html) if name != "head" else at
@@ -101,9 +144,15 @@ def blocks(html: str) -> Iterator[Block]:
             elif name in ("br", "img", "wbr"):
                 parts.append(" ")
             continue
+        if name in ("option", "optgroup"):
+            continue
+        hidden = False
         yield from flush()
         depth = 0
         heading = name in _HEADINGS and not closing
+        rank = 0 if name in _CONTENT_TAGS else {"h1": 1, "p": 2}.get(name)
+        if rank is not None and not closing:
+            landmarks.setdefault(rank, stack[-1][2])
         if name not in _CONTAINERS:
             continue
         if closing:
@@ -112,11 +161,14 @@ def blocks(html: str) -> Iterator[Block]:
                     del stack[i:]
                     break
             continue
-        _, article, boilerplate, _ = stack[-1]
+        _, article, mark, _ = stack[-1]
         names = " ".join(filter(None, (x for m in _NAMES.findall(token[3]) for x in m)))
-        boilerplate |= name in _BOILERPLATE_TAGS or name == "header" and not article or name not in ("html", "body") and bool(_BOILERPLATE_NAMES.search(names))
+        named = _BOILERPLATE_NAMES.search(names) or not article and (name == "header" or _HEADER_NAMES.search(names))
+        if name in _BOILERPLATE_TAGS or name not in ("html", "body") and named:
+            marks.append(mark)
+            mark = len(marks) - 1
         parents += 1
-        stack.append((name, article or name in _CONTENT_TAGS, boilerplate, parents))
+        stack.append((name, article or name in _CONTENT_TAGS, mark, parents))
     take(html[at:])
     yield from flush()
 
@@ -146,7 +198,7 @@ def _balance(block: Block, listed: bool) -> int:
 
 def main_text(html: str) -> list[str]:
     """The blocks of a page that are content, in page order."""
-    found = list(blocks(html))
+    found = blocks(html)
     links = [(i, i + 1, NEIGHBOURS) for i in range(len(found) - 1)]
     last: dict[int, int] = {}
     for i, block in enumerate(found):
