@@ -4,7 +4,8 @@ The first filter of a cascade holds the listed keys; the second holds the keys o
 the corpus that the first takes for listed ones; the third holds the listed keys
 that the second takes for such mistakes, and so on until a filter makes none. The
 first filter that lacks a key then settles it, exactly for every key of the corpus.
-Only the filters reach the tasks, as constants of the query; no row is joined.
+Only the filters reach the tasks, as constants of the query; no row is joined. A
+long list is cut into slices by a hash of its keys, each with a cascade of its own.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from landfall.session import scratch_path
+
 BITS_PER_KEY = 8
 HASHES = 4
-#: Largest filter that is sent to tasks; longer lists are looked up with a join.
+#: Largest filter that is sent to tasks.
 MAX_FILTER_BYTES = 64 << 20
 
 #: Host, path and verdict of each rule.
@@ -75,13 +78,9 @@ class Cascade:
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         self.levels: list[tuple[DataFrame, int]] = []
-        self.listed = listed.select("key").filter("key IS NOT NULL").distinct().checkpoint()
-        count = self.listed.count()
-        self.fits = count * BITS_PER_KEY <= 8 * MAX_FILTER_BYTES
-        if not self.fits:
-            return
-        inside = self.listed
-        outside = universe.select("key").filter("key IS NOT NULL").distinct().join(self.listed, "key", "left_anti").checkpoint()
+        inside = listed.select("key").filter("key IS NOT NULL").distinct().checkpoint()
+        outside = universe.select("key").filter("key IS NOT NULL").distinct().join(inside, "key", "left_anti").checkpoint()
+        count = inside.count()
         while count:
             self.levels.append(_filter(inside, count, len(self.levels)))
             mistaken = outside.filter(self._passes(F.col("key"), len(self.levels) - 1)).checkpoint()
@@ -104,26 +103,30 @@ class Cascade:
         return F.coalesce(member, F.lit(False))
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, rules=RULES, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest rule that fits decides; without one, pages of hosts in ``listed``
     (column ``key``) are blocked and others allowed. A null URL and one without
     ``://`` have an empty host and path, which no rule fits. Only ``page_id``
-    and ``url`` are read.
+    and ``url`` are read, once for each slice of the list; filters stay below ``max_filter_bytes``.
     """
     split = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    cascade = Cascade(listed, split.select(F.col("host").alias("key")))
-    if cascade.fits:
-        judged = split.withColumn("is_listed", cascade.holds(F.col("host")))
-    else:
-        marked = cascade.listed.select(F.col("key").alias("host"), F.lit(True).alias("is_listed"))
-        judged = split.join(marked, "host", "left")
+    hosts, output = split.select(F.col("host").alias("key")), scratch_path(pages.sparkSession, "judged-urls")
+    # Half the limit leaves room for slices that get more keys than others.
+    slices = math.ceil(max(1, listed.select("key").distinct().count()) * BITS_PER_KEY / (4 * max_filter_bytes))
     fit = matching_rule(F.col("host"), F.col("path"), rules)
-    return judged.withColumn("fit", fit).select(
-        "page_id", "host", "path", F.col("fit.rule").alias("rule"),
-        F.coalesce("fit.verdict", F.when(F.col("is_listed"), "block").otherwise("allow")).alias("verdict"),
-    )
+    for number in range(slices):
+        def own(key: str) -> Column:
+            return F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(slices)) == number
+
+        cascade = Cascade(listed.filter(own("key")), hosts.filter(own("key")))
+        judged = split.filter(own("host")).withColumn("fit", fit).select(
+            "page_id", "host", "path", F.col("fit.rule").alias("rule"),
+            F.coalesce("fit.verdict", F.when(cascade.holds(F.col("host")), "block").otherwise("allow")).alias("verdict"),
+        )
+        judged.write.mode("append").parquet(output)
+    return pages.sparkSession.read.parquet(output)
 
 
 def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
