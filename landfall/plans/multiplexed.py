@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+import functools
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json as J
-from landfall.functions.text import utf8_length
+from landfall.functions.text import plain_decimal, utf8_length
 from landfall.functions.time import CHINA_ZONE, local_text_of, utc_day, utc_hour
 from landfall.operators.multiplexed import CONTROL_KEYS, STREAM_KEY, TARGET_KEY, reject_reason, residual_keys, residual_line
 from landfall.operators.registry import attach_version, registry_columns as flatten_registry, registry_diff, registry_streams
-from landfall.session import prepare, scratch_path
+from landfall.session import prepare, scratch_path, unique_name
 from landfall.sinks.files import read_routed_text, write_routed_text
+from landfall.sinks.warehouse import create_table
 from landfall.sources.tables import distinct_records, read_messages, read_table
 
 
@@ -62,6 +66,66 @@ def mux_registry_version_asof(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+OTHER, POSITION = "_other", ("_partition_id", "_record_offset")
+
+
+def shortest_text(value: Column) -> Column:
+    """Text of a variant value, numbers in shortest decimal form; JSON null gives null."""
+    number = F.regexp_replace(plain_decimal(value.try_cast("double")), r"\.0\z", "")
+    return F.when(F.schema_of_variant(value).isin("DOUBLE", "FLOAT"), number).otherwise(value.cast("string"))
+
+
+def load_streams(records: DataFrame, registry: DataFrame, prefix: str, location: str) -> tuple[dict[str, str], int]:
+    """Append multiplexed records to one warehouse table for each registered stream.
+
+    ``records`` come from :func:`with_registry`. A table has a text column for every column that any version of
+    ``registry`` lists for its stream, the record's position and, in ``_other``, what is not listed. Missing tables are created and
+    missing columns added; earlier rows have null there. All tables are written in one pass: each one
+    is a folder of ``location``. Returns the table of each stream and the number of rejected records.
+    """
+    spark = records.sparkSession
+    listed = registry_streams(registry).groupBy("stream_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("columns")))).alias("columns"))
+    streams = {r["stream_id"]: r["columns"] for r in listed.collect()}
+    names = sorted({name for columns in streams.values() for name in columns})
+    payload, observed = F.col("payload"), Observation("streams")
+    rest = F.map_filter(residual_keys(payload, F.col("columns")), lambda key, value: ~F.is_variant_null(value))
+    rows = records.observe(observed, F.count_if(~F.col("registered")).alias("rejected")).where("registered").select(
+        "stream_id", F.col("partition_id").alias(POSITION[0]), F.col("record_offset").alias(POSITION[1]), F.to_json(rest).alias(OTHER),
+        *(F.when(F.array_contains("columns", name), shortest_text(payload[name])).alias(name) for name in names),
+    )
+    rows.write.mode("append").partitionBy("stream_id").parquet(location)
+    tables = {stream: f"{prefix}_{stream}" for stream in streams}
+    for stream, table in tables.items():
+        create_table(spark, table, f"{POSITION[0]} INT, {POSITION[1]} BIGINT, {OTHER} STRING", location=f"{location}/stream_id={stream}")
+        new = [name for name in streams[stream] if name not in spark.table(table).columns]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'{quoted(name)} STRING' for name in new)})")
+        spark.catalog.refreshTable(table)
+    return tables, observed.get["rejected"]
+
+
+def quoted(name: str) -> str:
+    """A column name in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def load_streams_as_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All records of the multiplexed topic from the tables of their streams, with the listed columns as name and value."""
+    registry = read_registry(spark, root)
+    table = unique_name("stream")
+    tables, rejected = load_streams(with_registry(spark, root, mux_records(spark, root)), registry, table, scratch_path(spark, table))
+    logging.getLogger(__name__).info("%d records belong to no registered stream", rejected)
+    parts = []
+    for stream, name in tables.items():
+        rows = spark.table(name)
+        fields = [F.struct(F.lit(c).alias("name"), F.col(quoted(c)).alias("value")) for c in sorted(rows.columns, key=str.encode) if c not in (*POSITION, OTHER)]
+        parts.append(rows.select(
+            F.lit(stream).alias("stream_id"), F.col(POSITION[0]).alias("partition_id"), F.col(POSITION[1]).alias("record_offset"),
+            F.array(*fields).cast("array<struct<name: string, value: string>>").alias("fields"), F.col(OTHER).alias("other"),
+        ))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def landed_mux(spark: SparkSession, root: str, zone: str = CHINA_ZONE) -> DataFrame:
     """Every multiplexed record as ``target, dt, line`` or a reject reason."""
     records = with_registry(spark, root, mux_records(spark, root))

@@ -72,6 +72,18 @@ def land_with_registry(records: DataFrame, streams: DataFrame, zone: str = CHINA
     )
 
 
+def registry_of_batch(spark: SparkSession, registry: RegistryCache, output: str, batch_id: int) -> tuple[int | None, DataFrame]:
+    """The registry that a batch lands with. It is noted before the batch is written, so a replay lands with the same one."""
+    path = f"{output}/_registry_plans/batch-{batch_id}"
+    noted = fs.read_replaced(spark, path)
+    if noted is None:
+        version, streams = registry.current()
+        noted = json.dumps([version, [[r["stream_id"], r["columns"]] for r in streams.collect()]])
+        fs.replace_text(spark, path, noted)
+    version, streams = json.loads(noted)
+    return version, spark.createDataFrame(streams, "stream_id string, columns array<string>")
+
+
 def start_multiplexed_landing(
     spark: SparkSession,
     messages: DataFrame,
@@ -87,7 +99,7 @@ def start_multiplexed_landing(
     unique = first_deliveries(messages.select("partition_id", "record_offset", "record_value", "record_ts"))
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        version, streams = registry.current()
+        version, streams = registry_of_batch(spark, registry, output, batch_id)
         observed = Observation(f"mux_batch_{batch_id}")
         counted = [F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("landed"), F.count("reject_reason").alias("rejected")]
         every = land_with_registry(batch, streams, zone)
