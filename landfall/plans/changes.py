@@ -85,14 +85,15 @@ def apply_user_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def user_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Version history of each user row with validity intervals."""
-    return row_versions(capture_changes(spark, root))
+    # The events are read twice, so they are stored once they are typed.
+    return row_versions(capture_changes(spark, root).checkpoint())
 
 
 def users_as_of_time(spark: SparkSession, root: str,
                      instant: dt.datetime = dt.datetime(2025, 3, 9, tzinfo=dt.timezone.utc)) -> DataFrame:
     """The user table as it stood at ``instant``, rebuilt from the version history."""
     at = F.lit(instant)
-    versions = row_versions(capture_changes(spark, root))
+    versions = user_change_history(spark, root)
     live = versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
     best = live.groupBy("id").agg(F.max_by(F.struct("name", "version"), F.col("version")).alias("v"))
     return best.select("id", "v.name", "v.version")

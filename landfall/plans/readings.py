@@ -205,21 +205,17 @@ def vehicle_readings_behind_watermark(spark: SparkSession, root: str) -> DataFra
 
 
 def reading_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines per topic and reason for the sensor, vehicle and scenario topics."""
-    def reasons(topic: str, parse) -> DataFrame:
-        parsed = topic_lines(spark, root, topic).select(*parse(F.col("line")))
-        return parsed.select(F.lit(topic).alias("topic"), F.col("reject_reason").alias("reason"))
-
-    parts = [
-        reasons("water_sensor_csv", lambda c: sensor_reading(c, ",")),
-        reasons("water_sensor_txt", lambda c: sensor_reading(c, " ")),
-        reasons("vehicle_txt", vehicle_reading),
-        reasons("scenario_txt", scenario_event),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.where(F.col("reason").isNotNull()).groupBy("topic", "reason").agg(F.count("*").alias("lines"))
+    """Rejected lines per topic and reason for the sensor, vehicle and scenario topics, in one scan."""
+    line = F.col("line")
+    reasons = {
+        "water_sensor_csv": sensor_reading(line, ",")[-1],
+        "water_sensor_txt": sensor_reading(line, " ")[-1],
+        "vehicle_txt": vehicle_reading(line)[-1],
+        "scenario_txt": scenario_event(line)[-1],
+    }
+    lines = distinct_records(read_table(spark, root, "reading_lines").where(F.col("topic").isin(*reasons)), LINE_KEY)
+    reason = F.coalesce(*(F.when(F.col("topic") == topic, why) for topic, why in reasons.items()))
+    return lines.select("topic", reason.alias("reason")).where("reason IS NOT NULL").groupBy("topic", "reason").agg(F.count("*").alias("lines"))
 
 
 ARRIVALS_BY_HOUR = """
