@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from landfall.llm.arrow_text import slices, span_hashes, utf8, words
-from landfall.llm.deobfuscation import Restorer, trigram_costs
+from landfall.llm.deobfuscation import Restorer, character_costs
 
 #: Labelled documents that the classifier is fitted on, and markers that it keeps, at most.
 MAX_LABELLED = 20_000
@@ -125,7 +125,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     The character model is counted over all documents. Labels that are null or
     lack a document are not used; without any toxic label every score is low.
     """
-    restorer = Restorer(trigram_costs(docs))
+    restorer = Restorer(character_costs(docs))
     chosen = (
         labels.filter("toxic IS NOT NULL").filter(~held_out(F.col("doc_id")))
         .select(F.col("doc_id").alias("labelled_id"), "toxic")
