@@ -25,6 +25,8 @@ from landfall.session import scratch_path
 WINDOW_WORDS = 10
 #: Test text searched for in one pass over the index; more takes more passes.
 BLOCK_BYTES = 16 << 20
+#: Shards in one file of the index, at most. Up to 4,096 rows of a file are decoded at once, and a shard is one row of megabytes.
+FILE_SHARDS = 4
 _GAP = 1 << 10
 _CANDIDATES = 1 << 21
 
@@ -70,7 +72,7 @@ def store_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *map(_list, columns)], ["shard", "doc_ids", "n_words", "first", "terms", "ends", "positions"])
 
     path = scratch_path(docs.sparkSession, "postings")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX).write.option("maxRecordsPerFile", FILE_SHARDS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
