@@ -1,6 +1,6 @@
 """Benchmark decontamination with a positional inverted index over the documents.
 
-The index is a stored table with one row for each shard of a few megabytes of
+The index is a stored table with one row for each shard of about a megabyte of
 text: for every term, the sorted positions at which it stands. A test phrase is
 looked up from its rarest term in the shard: the postings of that term, moved
 back by the term's place in the phrase, are the candidate starts, and each further
@@ -14,19 +14,24 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from landfall.llm.arrow_text import slices, span_hashes, utf8, words
+from landfall.llm import arrow_text
+from landfall.llm.arrow_text import span_hashes, utf8, words
 from landfall.session import scratch_path
 
 WINDOW_WORDS = 10
 #: Test text searched for in one pass over the index; more takes more passes.
 BLOCK_BYTES = 16 << 20
-#: Shards in one file of the index, at most. Up to 4,096 rows of a file are decoded at once, and a shard is one row of megabytes.
+#: Text of one shard, unless a single document is longer. Indexing a shard takes some forty times as much memory.
+SHARD_BYTES = 1 << 20
+#: Shards in one file of the index, at most. Up to 4,096 rows of a file are decoded at once, and a shard is one large row.
 FILE_SHARDS = 4
+slices = partial(arrow_text.slices, limit=SHARD_BYTES)
 _GAP = 1 << 10
 _CANDIDATES = 1 << 21
 
@@ -35,8 +40,10 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[ord("0"):ord("9") + 1] = _IS_WORD[ord("a"):ord("z") + 1] = _IS_WORD[128:] = True
 
+#: Columns of numbers stored as bytes: Spark copies these whole, but arrays number by number, in more time and memory.
+_POSTINGS = {"terms": np.int64, "ends": np.int32, "positions": np.int32}
 _INDEX = """shard string, doc_ids array<long>, n_words array<long>, first array<long>,
-            terms array<long>, ends array<long>, positions array<int>"""
+            terms binary, ends binary, positions binary"""
 _MATCHES = "shard string, place long, doc_id long, n_words long, hits array<struct<item_id string, first long, last long>>"
 
 
@@ -65,11 +72,13 @@ def store_index(docs: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(n_words)), n_words)
             order = np.argsort(terms, kind="stable")
             distinct, begins = np.unique(terms[order], return_index=True)
-            columns = [
-                batch.column("doc_id"), n_words, first[:-1] + np.arange(len(n_words)) * _GAP,
-                distinct, np.append(begins[1:], len(terms)) if len(terms) else begins, (order + row[order] * _GAP).astype(np.int32),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *map(_list, columns)], ["shard", "doc_ids", "n_words", "first", "terms", "ends", "positions"])
+            documents = [batch.column("doc_id"), n_words, first[:-1] + np.arange(len(n_words)) * _GAP]
+            postings = [distinct, np.append(begins[1:], len(terms)) if len(terms) else begins, order + row[order] * _GAP]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().hex]), *map(_list, documents),
+                 *(pa.array([values.astype(kind).tobytes()]) for values, kind in zip(postings, _POSTINGS.values()))],
+                ["shard", "doc_ids", "n_words", "first", *_POSTINGS],
+            )
 
     path = scratch_path(docs.sparkSession, "postings")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX).write.option("maxRecordsPerFile", FILE_SHARDS).parquet(path)
@@ -158,7 +167,8 @@ def _matches(index: DataFrame, phrases: Phrases, slack: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                numbers = {k: row[k].values.to_numpy(zero_copy_only=False) for k in ("n_words", "first", "terms", "ends", "positions")}
+                numbers = {k: row[k].values.to_numpy(zero_copy_only=False) for k in ("n_words", "first")}
+                numbers |= {k: np.frombuffer(row[k].as_buffer(), kind) for k, kind in _POSTINGS.items()}
                 yield shard({"shard": row["shard"].as_py(), "doc_ids": row["doc_ids"].as_py()} | numbers)
 
     return index.mapInArrow(run, _MATCHES)
