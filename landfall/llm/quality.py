@@ -16,6 +16,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from landfall.session import scratch_path
+
 #: Documents that the scorer is fitted on, at most, and hash buckets of its features.
 MAX_FITTED = 20_000
 FEATURES = 1 << 12
@@ -140,7 +142,10 @@ def fit(docs: DataFrame, max_fitted: int = MAX_FITTED) -> Scorer:
     # One row of both labels, so that there is something to fit on when the corpus is empty.
     anchors = spark.createDataFrame([(0, [""], 0.5)], chosen.schema)
     labelled = hashing.transform(chosen.union(anchors)).select("features", both.alias("x")).select("features", "x.label", "x.weight")
-    return Scorer(hashing, LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(labelled))
+    # A model just fitted takes its training data, and the session with it, into every task; one that was stored does not.
+    path = scratch_path(spark, "quality_model")
+    LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(labelled).save(path)
+    return Scorer(hashing, LogisticRegressionModel.load(path))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
