@@ -148,3 +148,15 @@ def test_an_hour_is_published_while_the_load_still_runs(spark, tmp):
     assert spark.table(table).count() == 1
     committer.flush()
     assert spark.table(table).count() == 2
+
+
+def test_busiest_addresses_of_odd_access_records(spark, tmp):
+    # Made up for the test: copies of one record, and messages without an address, a usable time or an object.
+    hour = 1741132800000  # 2025-03-05 08:00 in UTC+8
+    values = [f'{{"ip":"b","ts":{hour}}}', f'{{"ip":"b","ts":"{hour + 5}"}}', f'{{"ip":"a","ts":{hour}}}', f'{{"ip":"","ts":{hour}}}',
+              f'{{"ip":null,"ts":{hour}}}', f'{{"ts":{hour}}}', '{"ip":"a"}', '{"ip":"a","ts":1.5}', '{"ip":"a","ts":999999999999999}',
+              None, "", "[]", f'{{"ip":"a","ts":{hour}', f'{{"ip":"a","ts":{hour + 3_600_000}}}']
+    rows = [(p, o, None, value, NOON) for p in (0, 1) for o, value in enumerate(values) if p == 0 or o == 1]
+    spark.createDataFrame(rows + rows[:9], ENVELOPE).write.parquet(f"{tmp}/access_msgs.parquet")
+    assert sorted(map(tuple, access_log.hourly_top_ips(spark, tmp).collect())) == [
+        ("2025-03-05", "08", 1, "b", 3), ("2025-03-05", "08", 2, "", 1), ("2025-03-05", "08", 3, "a", 1), ("2025-03-05", "09", 1, "a", 1)]

@@ -28,6 +28,12 @@ def test_scans_read_only_needed_columns(spark, smallest):
     assert "ReadSchema: struct<partition_id:int,record_offset:bigint>" in text or "record_value" not in text
 
 
+def test_access_reports_drop_copies_by_their_fields(spark, smallest):
+    text = plan_text(access_log.hourly_top_ips(spark, smallest))
+    assert "first(record_value" not in text, "whole messages are shuffled"
+    assert not [line for line in text.splitlines() if "Filter" in line and "try_variant_get" in line], "a filter reads the messages again"
+
+
 def test_registry_streams_are_broadcast(spark, smallest):
     text = plan_text(multiplexed.mux_registry_version_asof(spark, smallest))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
